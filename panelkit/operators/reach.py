@@ -24,7 +24,7 @@ from panelkit.operators.attributes import (
     record_lines,
     single_select_lookup,
 )
-from panelkit.session import broadcast_if_bounded, cut_lineage
+from panelkit.session import broadcast_if_bounded, cut_lineage, ship_package
 
 
 def _held(records: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -199,6 +199,7 @@ def multi_select_cooccurrence(records: DataFrame, taxonomy: DataFrame, ids_per_b
     taxonomy) and the partial matrices are summed. No pair of answers is ever
     emitted per ID, so long answer lists and hot IDs stay cheap.
     """
+    ship_package(records.sparkSession)
     spark = records.sparkSession
     multi = (
         taxonomy.where((F.col("attribute_type") == F.lit(MULTI_SELECT)) & F.col("AttributeKey").isNotNull())
