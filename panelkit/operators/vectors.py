@@ -1,8 +1,7 @@
 """Embedding vectors: validation, current state, long form and feature statistics.
 
-Per-feature statistics use MLlib's ``Summarizer`` and one ``percentile_approx``
-sketch per feature, each a single pass with map-side merging; the vectors are
-never exploded to one row per element for them.
+Per-feature statistics use MLlib's ``Summarizer`` (one pass, no explode);
+quantiles use one ``percentile_approx`` sketch per feature, merged map-side.
 """
 
 from __future__ import annotations
@@ -99,14 +98,12 @@ def feature_stats(vectors: DataFrame) -> DataFrame:
 
 
 def feature_quantiles(vectors: DataFrame, probabilities: list[float] | None = None, width: int = VECTOR_WIDTH, accuracy: int = 10_000) -> DataFrame:
-    """Approximate quantiles of every feature, one sketch per feature in one pass."""
+    """Approximate quantiles of every feature: one mergeable sketch per feature,
+    built map-side over the (feature, value) stream and merged per feature."""
     probabilities = probabilities or [round(0.1 * i, 1) for i in range(1, 10)]
-    elems = vectors.select(as_doubles("bottleneck").alias("x"))
-    sketches = elems.agg(
-        F.array(*[F.percentile_approx(F.col("x")[i], probabilities, accuracy) for i in range(width)]).alias("q")
-    )
+    long = vectors.select(F.posexplode(as_doubles("bottleneck")).alias("feature", "x"))
+    sketches = long.groupBy("feature").agg(F.percentile_approx("x", probabilities, accuracy).alias("values"))
     probs = F.array(*[F.lit(p) for p in probabilities])
-    per_feature = sketches.select(F.posexplode("q").alias("feature", "values"))
-    return per_feature.select(
+    return sketches.select(
         F.col("feature").cast("int").alias("feature"), F.posexplode("values").alias("k", "value")
     ).select("feature", F.element_at(probs, F.col("k") + 1).alias("quantile"), "value")
