@@ -231,10 +231,33 @@ def _dense_counts(records: DataFrame, taxonomy: DataFrame, names: list[str], bin
     return dense
 
 
-def _cells(per_id: DataFrame, names: list[str], value_name: str) -> DataFrame:
-    exploded = per_id.select("ID", F.posexplode("counts").alias("idx", value_name))
-    names_arr = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
-    return exploded.select("ID", F.element_at(names_arr, F.col("idx") + 1).alias("column_name"), value_name)
+def _count_cells(records: DataFrame, taxonomy: DataFrame, names: list[str], binary: bool) -> DataFrame:
+    """Cells ``(ID, column_name, answer_count)`` for every ID with any occurrence x ``names``.
+
+    Counts per (ID, column) are gathered per ID (at most one entry per column);
+    the missing columns are ``array_except(all indices, its indices)`` paired
+    with zeros, and one explode emits every cell. All of it is native array
+    work, linear in the number of columns.
+    """
+    spark = records.sparkSession
+    schema = "ID string, column_name string, answer_count bigint"
+    occ = occurrences(records, taxonomy).where(F.col("ID").isNotNull()).select("ID", "attribute_column")
+    if not names:
+        return spark.createDataFrame([], schema)
+    index = _names_frame(spark, names, "attribute_column")
+    tagged = occ.join(F.broadcast(index), "attribute_column", "left").select("ID", "idx")
+    counted = tagged.groupBy("ID", "idx").agg(F.count(F.lit(1)).alias("n"))
+    value = F.least(F.col("n"), F.lit(1)) if binary else F.col("n")
+    entry = F.struct(F.col("idx").cast("int").alias("idx"), value.cast("bigint").alias("n"))
+    per_id = counted.groupBy("ID").agg(F.collect_list(entry).alias("e"))
+    present = F.filter("e", lambda x: x["idx"].isNotNull())
+    missing = F.array_except(F.sequence(F.lit(0), F.lit(len(names) - 1)), F.transform("e", lambda x: x["idx"]))
+    zeros = F.arrays_zip(missing.alias("idx"), F.array_repeat(F.lit(0).cast("bigint"), F.size(missing)).alias("n"))
+    cells = per_id.select("ID", F.explode(F.concat(present, zeros.cast("array<struct<idx:int,n:bigint>>"))).alias("c"))
+    names_arr = F.array(*[F.lit(n) for n in names])
+    return cells.select(
+        "ID", F.element_at(names_arr, F.col("c.idx") + 1).alias("column_name"), F.col("c.n").alias("answer_count")
+    )
 
 
 def multi_select_cells(records: DataFrame, taxonomy: DataFrame, names: list[str] | None = None, binary: bool = False) -> DataFrame:
@@ -243,13 +266,13 @@ def multi_select_cells(records: DataFrame, taxonomy: DataFrame, names: list[str]
     One row per (ID with any known occurrence, observed multi-select column).
     """
     names = collect_catalog(taxonomy, records).multi_select if names is None else names
-    return _cells(_dense_counts(records, taxonomy, names, binary), names, "answer_count")
+    return _count_cells(records, taxonomy, names, binary)
 
 
 def all_attributes_cells(records: DataFrame, taxonomy: DataFrame, names: list[str] | None = None, binary: bool = False) -> DataFrame:
     """All-attributes table cell by cell, every observed column of any type."""
     names = collect_catalog(taxonomy, records).all_attributes if names is None else names
-    return _cells(_dense_counts(records, taxonomy, names, binary), names, "answer_count")
+    return _count_cells(records, taxonomy, names, binary)
 
 
 def multi_select_flags(records: DataFrame, taxonomy: DataFrame, names: list[str] | None = None) -> DataFrame:

@@ -81,5 +81,5 @@ def test_job_matches_reference_sql(spark, module, name, where):
 def test_read_task_labels_reads_one_partition(spark, sf0001):
     df = model_inputs.read_task_labels_job(spark, sf0001)
     assert_same_rows(df, sf0001, model_inputs.READ_TASK_LABELS_SQL)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "evkey2=" in plan
+    files = df.inputFiles()
+    assert files and len({f.split("evkey2=")[1].split("/")[0] for f in files}) == 1
