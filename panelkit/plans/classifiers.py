@@ -9,6 +9,8 @@ the exact nearest-neighbour jobs also have DuckDB SQL.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,18 +22,19 @@ from panelkit.operators import neighbors as N
 from panelkit.operators import selection as S
 from panelkit.operators import tuning as T
 from panelkit.operators import vectors as V
-from panelkit.operators.metrics import best_classifier
+from panelkit.operators.metrics import FAMILIES, best_classifier
 from panelkit.operators.segments import segment_vectors
 from panelkit.operators.splits import split_train_val_test
 from panelkit.plans.model_inputs import DEFAULT_TASK_SQL, JOINED_SQL, LATEST_VECTOR_PER_RID_SQL, joined_rows
-from panelkit.session import cut_lineage, scratch_path
+from panelkit.session import cut_lineage, path_exists, scratch_path
 from panelkit.sources import sinks
-from panelkit.sources.tables import largest_task, read_label_matrix, read_rid_vectors
+from panelkit.sources.tables import largest_task, read_label_matrix, read_rid_vectors, read_task_labels
 
 # Parameters of the single-fit jobs, each inside its family's search space.
 FOREST_PARAMS = dict(n_estimators=100, max_depth=12, min_samples_split=2, min_samples_leaf=1, max_features="sqrt")
 BOOSTING_PARAMS = dict(n_estimators=60, learning_rate=0.1, max_depth=3, min_samples_split=2, min_samples_leaf=1,
                        subsample=0.8, max_features="sqrt")
+TASKS_AT_ONCE = 3
 REGULARIZED_PARAMS = dict(n_estimators=40, learning_rate=0.1, max_depth=3, subsample=0.8, colsample_bytree=0.8,
                           reg_alpha=0.01, reg_lambda=1.0)
 
@@ -45,9 +48,29 @@ def model_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("x", as_doubles("bottleneck")).drop("bottleneck")
 
 
+_LABEL_LAYOUTS: dict[tuple[int, str], str] = {}
+
+
+def task_partitioned_labels(spark: SparkSession, data_dir: str) -> str:
+    """The label matrix laid out as ``evkey2=<task>`` folders (once per session and folder)."""
+    key = (id(spark.sparkContext), data_dir)
+    if key not in _LABEL_LAYOUTS:
+        root = scratch_path(spark, "label_matrix")
+        L.partition_label_matrix(read_label_matrix(spark, data_dir), root)
+        _LABEL_LAYOUTS[key] = root
+    return _LABEL_LAYOUTS[key]
+
+
+def task_rows(spark: SparkSession, data_dir: str, evkey: str | None = None) -> DataFrame:
+    """One task's model input rows, reading only that task's label folder."""
+    task = _task(spark, data_dir, evkey)
+    labels = read_task_labels(spark, task_partitioned_labels(spark, data_dir), task)
+    return L.join_vectors_labels(read_rid_vectors(spark, data_dir), labels, task)
+
+
 def train_test(spark: SparkSession, data_dir: str, evkey: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Prepared train and test rows of the seeded 70/15/15 split."""
-    split = cut_lineage(split_train_val_test(model_rows(joined_rows(spark, data_dir, evkey))))
+    split = cut_lineage(split_train_val_test(model_rows(task_rows(spark, data_dir, evkey))))
     return T.prepare(split.where(F.col("split") == "train")), T.prepare(split.where(F.col("split") == "test"))
 
 
@@ -192,10 +215,23 @@ def compare_classifiers_all_tasks(spark: SparkSession, data_dir: str, out_dir: s
     out = out_dir or scratch_path(spark, "comparison_all")
     joined = L.join_vectors_labels(read_rid_vectors(spark, data_dir), read_label_matrix(spark, data_dir))
     tasks = [r["evkey"] for r in joined.groupBy("evkey").agg(F.countDistinct("label").alias("c")).where("c = 2").orderBy("evkey").collect()]
-    parts = []
-    for task in tasks:
-        report, _ = compare_task(spark, data_dir, f"{out}/evkey2={task}", task)
-        parts.append(report.select(F.lit(task).alias("evkey"), "*"))
+
+    def one(task: str) -> DataFrame:
+        task_dir = f"{out}/evkey2={task}"
+        if path_exists(spark, f"{out}/best/evkey2={task}/_SUCCESS"):
+            parts = [spark.read.schema(T.REPORT_SCHEMA).option("header", "true").csv(f"{task_dir}/{f}") for f in FAMILIES]
+            report = parts[0]
+            for p in parts[1:]:
+                report = report.unionByName(p)
+        else:
+            report, _ = compare_task(spark, data_dir, task_dir, task)
+            best_classifier(report).coalesce(1).write.mode("overwrite").option("header", "true").csv(f"{out}/best/evkey2={task}")
+        return report.select(F.lit(task).alias("evkey"), "*")
+
+    task_partitioned_labels(spark, data_dir)
+    # Tasks are independent; a few run at once so small fits keep the cluster busy.
+    with ThreadPoolExecutor(max_workers=TASKS_AT_ONCE) as pool:
+        parts = list(pool.map(one, tasks))
     if not parts:
         return spark.createDataFrame([], "evkey string, " + T.REPORT_SCHEMA)
     result = parts[0]
