@@ -1,12 +1,12 @@
 """Segmenting vectors into k clusters that form a k-means fixed point.
 
-MLlib's ``KMeans`` gives the starting centres. Then each pass is one Spark job:
-points are assigned to the nearest of the current centres, and the pass also
-checks, against the previous assignment and the means it produced, whether
-every point already sits at a centre no farther (within 1e-6 relative) than
-any other. When no point violates that, the previous assignment is returned:
-every segment's centre is the mean of its members and each point is nearest
-to its own centre. Only the k centres (k x d numbers) reach the driver.
+MLlib's ``KMeans`` gives the starting centres. Each Lloyd pass is then one
+Spark job in which every partition assigns its points to the nearest current
+centre and emits only k partial sums and counts (plus a count of points that
+are not yet at a nearest centre); the driver combines k x d numbers. The pass
+also checks the previous assignment against the means it produced: when no
+point sits farther (beyond 1e-6 relative) from its own centre than from
+another, that assignment is a fixed point and one last pass writes it out.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,44 +25,63 @@ TOLERANCE = 1e-6
 
 
 def _sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
-    return ((x[:, None, :] - c[None, :, :]) ** 2).sum(-1)
+    out = np.empty((x.shape[0], c.shape[0]))
+    for i in range(0, x.shape[0], 256):
+        out[i:i + 256] = ((x[i:i + 256, None, :] - c[None, :, :]) ** 2).sum(-1)
+    return out
 
 
-def _pass(points: DataFrame, prev: np.ndarray, cur: np.ndarray) -> tuple[DataFrame, int]:
-    """Assign to ``cur``; count points whose ``prev`` segment is not nearest under ``cur``."""
+def _stack(col: pd.Series) -> np.ndarray:
+    return np.vstack([np.asarray(v, dtype=np.float64) for v in col])
+
+
+def _pass(points: DataFrame, prev: np.ndarray, cur: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Means and counts of the assignment to ``cur``, and the number of points
+    whose ``prev`` segment is not nearest under ``cur``."""
     ship_package(points.sparkSession)
-    spark = points.sparkSession
-    bc = spark.sparkContext.broadcast((prev, cur))
+    k, width = cur.shape
+    bc = points.sparkSession.sparkContext.broadcast((prev, cur))
 
     def run(batches):
         p_c, c_c = bc.value
+        sums = np.zeros((k, width))
+        counts = np.zeros(k, dtype=np.int64)
+        bad = 0
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = np.vstack([np.asarray(v, dtype=np.float64) for v in pdf["x"]])
-            d_prev = np.vstack([_sq_dist(x[i:i + 256], p_c) for i in range(0, len(x), 256)])
-            d_cur = np.vstack([_sq_dist(x[i:i + 256], c_c) for i in range(0, len(x), 256)])
-            before = d_prev.argmin(1)
+            x = _stack(pdf["x"])
+            d_cur = _sq_dist(x, c_c)
+            before = _sq_dist(x, p_c).argmin(1)
             seg = d_cur.argmin(1)
-            own = d_cur[np.arange(len(x)), before]
-            bad = own > d_cur.min(1) * (1 + TOLERANCE)
-            yield pd.DataFrame({"rid": pdf["rid"], "x": pdf["x"], "before": before.astype("int32"),
-                                "segment": seg.astype("int32"), "bad": bad})
+            bad += int((d_cur[np.arange(len(x)), before] > d_cur.min(1) * (1 + TOLERANCE)).sum())
+            np.add.at(sums, seg, x)
+            counts += np.bincount(seg, minlength=k)
+        yield pd.DataFrame({"segment": np.arange(k), "n": counts, "s": list(sums), "bad": [bad] + [0] * (k - 1)})
 
-    tagged = cut_lineage(points.mapInPandas(run, "rid bigint, x array<double>, before int, segment int, bad boolean"))
-    return tagged, tagged.where("bad").count()
+    parts = points.mapInPandas(run, "segment long, n long, s array<double>, bad long").collect()
+    sums = np.zeros((k, width))
+    counts = np.zeros(k, dtype=np.int64)
+    bad = 0
+    for r in parts:
+        sums[r["segment"]] += np.asarray(r["s"])
+        counts[r["segment"]] += r["n"]
+        bad += r["bad"]
+    means = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], 0.0)
+    return means, counts, bad
 
 
-def _means(tagged: DataFrame, column: str, k: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    stats = tagged.groupBy(column).agg(
-        Summarizer.mean(array_to_vector(F.col("x"))).alias("m"), F.count(F.lit(1)).alias("n")
-    ).select(column, vector_to_array("m").alias("m"), "n").collect()
-    means = np.zeros((k, width))
-    counts = np.zeros(k, dtype=np.int64)
-    for r in stats:
-        means[r[column]] = np.asarray(r["m"])
-        counts[r[column]] = r["n"]
-    return means, counts
+def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    bc = points.sparkSession.sparkContext.broadcast(centres)
+
+    def run(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            seg = _sq_dist(_stack(pdf["x"]), bc.value).argmin(1)
+            yield pd.DataFrame({"rid": pdf["rid"], "segment": seg.astype("int32")})
+
+    return points.mapInPandas(run, "rid bigint, segment int")
 
 
 def segment_vectors(vectors: DataFrame, k: int = 10, seed: int = 42, max_passes: int = 200) -> DataFrame:
@@ -72,13 +90,12 @@ def segment_vectors(vectors: DataFrame, k: int = 10, seed: int = 42, max_passes:
     n = points.count()
     if n < k:
         raise ValueError(f"{n} vectors cannot form {k} non-empty segments")
-    width = len(points.first()["x"])
     km = KMeans(k=k, seed=seed, maxIter=50, tol=0.0).fit(points.select(array_to_vector("x").alias("features")))
     prev = np.vstack([np.asarray(c) for c in km.clusterCenters()])
     if prev.shape[0] < k:
-        prev = np.vstack([prev, np.asarray([r["x"] for r in points.orderBy("rid").limit(k - prev.shape[0]).collect()])])
-    tagged, _ = _pass(points, prev, prev)
-    cur, counts = _means(tagged, "segment", k, width)
+        extra = points.orderBy("rid").limit(k - prev.shape[0]).collect()
+        prev = np.vstack([prev, np.asarray([r["x"] for r in extra])])
+    cur, counts, _ = _pass(points, prev, prev)
     for _ in range(max_passes):
         complete = bool((counts > 0).all())
         if not complete:
@@ -86,9 +103,8 @@ def segment_vectors(vectors: DataFrame, k: int = 10, seed: int = 42, max_passes:
             spare = points.orderBy(F.desc("rid")).limit(int((counts == 0).sum())).collect()
             for j, r in zip(np.nonzero(counts == 0)[0], spare):
                 cur[j] = np.asarray(r["x"])
-        tagged, bad = _pass(points, prev, cur)
+        nxt, nxt_counts, bad = _pass(points, prev, cur)
         if bad == 0 and complete:
-            return tagged.select("rid", F.col("before").alias("segment"))
-        prev = cur
-        cur, counts = _means(tagged, "segment", k, width)
+            return _assign(points, prev)
+        prev, cur, counts = cur, nxt, nxt_counts
     raise RuntimeError("segments did not reach a fixed point")

@@ -49,16 +49,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     When the setting is absent and Spark runs in local mode, a fresh folder is
     made and registered; on a cluster the setting is required.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
     if not root:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="panelkit-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    sc.setCheckpointDir(root)
+    return (sc.getCheckpointDir() or root).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -93,10 +94,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def local_path(path: str) -> str:
-    return os.path.abspath(path)
-
-
 _SHIPPED: set[int] = set()
 
 
