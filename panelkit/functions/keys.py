@@ -52,3 +52,14 @@ def normal_id(id_col: str | Column = "ID") -> Column:
     """Lower-cased ID without leading zeros; an all-zero ID becomes ``'0'``."""
     stripped = F.regexp_replace(F.lower(_col(id_col)), r"^0+", "")
     return F.when((stripped == F.lit("")) & (F.length(_col(id_col)) > 0), F.lit("0")).otherwise(stripped)
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(micros_per_day)).cast("int"))
+
+
+def utc_month(ts: str | Column) -> Column:
+    """The first day of the timestamp's UTC calendar month."""
+    return F.trunc(utc_date(ts), "month")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from panelkit.functions.keys import non_empty_keys, split_keys
+from panelkit.functions.keys import non_empty_keys, split_keys, utc_month
 from panelkit.operators.attributes import (
     LINE_KEY,
     MULTI_SELECT,
@@ -100,7 +100,7 @@ def value_reach_by_month(records: DataFrame, taxonomy: DataFrame) -> DataFrame:
         .where(F.col("ID").isNotNull() & F.col("answered_at").isNotNull())
         .select(
             "ID",
-            F.to_date(F.date_trunc("month", "answered_at")).alias("month"),
+            utc_month("answered_at").alias("month"),
             F.explode(F.array_distinct(split_keys("ATTRIBUTES"))).alias("survey_value_key"),
         )
     )
