@@ -1,12 +1,10 @@
 """Laws of the fitted and approximate jobs: optimality, exactness, bounds, determinism."""
 
 import json
-import os
 import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from oracle import duck
 from panelkit.functions.vectors import as_doubles
@@ -14,7 +12,6 @@ from panelkit.operators import boosting as B
 from panelkit.operators import models as Mo
 from panelkit.operators import neighbors as N
 from panelkit.operators import tuning as T
-from panelkit.operators.segments import segment_vectors
 from panelkit.plans import answer_reports, classifiers, model_inputs
 
 
