@@ -201,3 +201,22 @@ def test_tune_and_report_laws(spark, sf0001):
             assert 0 <= v <= 1
     classes = [s for s in ("0", "1") if (s, "precision") in report]
     assert report[("macro avg", "precision")] == pytest.approx(np.mean([report[(c, "precision")] for c in classes]))
+
+
+@pytest.mark.parametrize("job,floor", [("fit_random_forest", 0.65), ("fit_gradient_boosting", 0.7), ("fit_regularized_boosting", 0.7)])
+def test_single_fits_beat_the_auc_floor_on_the_default_task(spark, sf001, job, floor):
+    from panelkit.operators.metrics import roc_auc
+
+    scored = getattr(classifiers, job)(spark, sf001)
+    rows = scored.collect()
+    assert all(0 <= r["probability"] <= 1 and r["prediction"] == int(r["probability"] > 0.5) for r in rows)
+    assert roc_auc(scored, "probability").collect()[0]["auc"] >= floor
+
+
+def test_single_task_gradient_boosting_is_deterministic(spark, small_rows):
+    params = dict(n_estimators=8, learning_rate=0.1, max_depth=3, min_samples_split=4, min_samples_leaf=2,
+                  subsample=0.7, max_features="log2")
+    runs = [T.fit_family("GradientBoosting", small_rows, params, small=True).score(small_rows)
+            .select("row_id", "probability", "prediction").collect() for _ in range(2)]
+    assert sorted(map(tuple, runs[0])) == sorted(map(tuple, runs[1]))
+    assert all(0 <= r["probability"] <= 1 for r in runs[0])
