@@ -39,6 +39,7 @@ JOBS = [
     (answer_reports, "value_reach_by_month"),
     (answer_reports, "single_select_value_counts"),
     (answer_reports, "multi_select_cooccurrence"),
+    (answer_reports, "attribute_fill_rates"),
     (current_state, "parse_append_lines"),
     (current_state, "latest_record_per_id"),
     (current_state, "latest_single_select_answers"),
