@@ -3,9 +3,10 @@ word hashing and connected components."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,3 +96,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = now
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
+
+
+def runs(frames: Iterator[pd.DataFrame], key: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """``(key values, other columns)`` of consecutive rows with equal keys.
+
+    For frames of one partition that is sorted by ``key``; only one run is held at a time.
+    """
+    last, held = None, []
+    for frame in frames:
+        if frame.empty:
+            continue
+        change = (frame[key] != frame[key].shift()).any(axis=1).to_numpy().copy()
+        change[0] = True
+        starts = [*np.flatnonzero(change), len(frame)]
+        rest = frame.drop(columns=key)
+        for a, b in zip(starts, starts[1:]):
+            now = tuple(frame[key].iloc[a])
+            if held and now != last:
+                yield last, pd.concat(held, ignore_index=True)
+                held = []
+            last = now
+            held.append(rest.iloc[a:b])
+    if held:
+        yield last, pd.concat(held, ignore_index=True)

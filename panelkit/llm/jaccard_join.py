@@ -198,10 +198,10 @@ def _verified(docs: DataFrame, candidates: DataFrame, words: int, percent: int)
             yield frame.assign(shingles=sets)
 
     def compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _runs(frames, ["root", "one", "two"]):
-            pairs = links([np.frombuffer(s, np.uint64) for _, s in rows], percent)
+        for nodes, sets in _groups(frames):
+            pairs = links([np.frombuffer(s, np.uint64) for s in sets], percent)
             if pairs:
-                yield pd.DataFrame([(rows[x][0], rows[y][0]) for x, y in pairs], columns=["a", "b"])
+                yield pd.DataFrame([(nodes[x], nodes[y]) for x, y in pairs], columns=["a", "b"])
 
     load = candidates.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = candidates.join(load, "root").select("node", "root", "blocks")
@@ -217,19 +217,22 @@ def _verified(docs: DataFrame, candidates: DataFrame, words: int, percent: int)
     return ordered.mapInPandas(compared, f"a {kind}, b {kind}").where("a <> b")
 
 
-def _runs(frames: Iterator[pd.DataFrame], key: list[str]) -> Iterator[list[tuple]]:
-    """The remaining columns of consecutive rows with equal keys."""
-    last, rows = None, []
+def _groups(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[bytes]]]:
+    """The nodes and sets of consecutive rows of one group and pair of blocks.
+
+    Most groups hold two or three sets, so rows are gathered one by one.
+    """
+    last, nodes, sets = None, [], []
     for frame in frames:
-        keys = zip(*(frame.pop(k) for k in key))
-        for k, row in zip(keys, frame.itertuples(index=False, name=None)):
-            if k != last and rows:
-                yield rows
-                rows = []
-            last = k
-            rows.append(row)
-    if rows:
-        yield rows
+        for root, one, two, node, shingles in frame[["root", "one", "two", "node", "shingles"]].itertuples(index=False):
+            if (root, one, two) != last:
+                if nodes:
+                    yield nodes, sets
+                last, nodes, sets = (root, one, two), [], []
+            nodes.append(node)
+            sets.append(shingles)
+    if nodes:
+        yield nodes, sets
 
 
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -259,3 +262,19 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     return profiles.select("doc_id", "n_shingles").join(ties, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near copies: of linked documents, the one with the
+    smallest ``doc_id`` stays. Of rows that are equal in ``doc_id`` and ``text`` one stays.
+    Rows without ``doc_id`` all stay, as nothing can be said of them.
+    """
+    found = materialise(jaccard_components(docs, words, percent), "components")
+    copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
+    rest = docs.join(broadcast_if_bounded(copies), quoted("doc_id") == F.col("_copy"), "left_anti")
+    repeated = found.where("doc_id is not null").groupBy(F.col("doc_id").alias("_repeated")).count().where("count > 1").select("_repeated")
+    if repeated.isEmpty():
+        return rest
+    repeated = broadcast_if_bounded(repeated)
+    once = rest.join(repeated, quoted("doc_id") == F.col("_repeated"), "left_anti")
+    return once.union(rest.join(repeated, quoted("doc_id") == F.col("_repeated"), "left_semi").dropDuplicates(["doc_id", "text"]))
