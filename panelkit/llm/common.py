@@ -60,6 +60,29 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
 
 
+class Remembered:
+    """Bytes that stand for words, worked out once as long as a word keeps turning up.
+
+    Holds at most two generations of ``limit`` words: rare words go, frequent ones stay.
+    """
+
+    def __init__(self, work_out: Callable[[list[str]], Iterable[bytes]], limit: int = 600_000):
+        self.work_out, self.limit = work_out, limit
+        self.now: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
+
+    def join(self, texts: list[list[str]]) -> list[bytes]:
+        """For each text, given as words, the bytes of all its words in a row."""
+        if len(self.now) >= self.limit:
+            self.before, self.now = self.now, {}
+        new = set().union(*texts) - self.now.keys()
+        known = new & self.before.keys()
+        self.now.update((w, self.before[w]) for w in known)
+        new = list(new - known)
+        self.now.update(zip(new, self.work_out(new)))
+        return [b"".join(map(self.now.__getitem__, words)) for words in texts]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers (a bijection)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

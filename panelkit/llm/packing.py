@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.common import materialise, others, quoted, runs
+from panelkit.llm.common import Remembered, materialise, others, quoted, runs
 from panelkit.session import ship_package
 
 CAPACITY = 4096
@@ -57,22 +58,23 @@ def place(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np
     return numbers, offsets
 
 
-class _ChunkIds(dict):
-    """Token ids, as bytes, of what stands between spaces; forgets when it gets large."""
+@lru_cache(maxsize=1)
+def _known_words(model: str) -> Remembered:
+    """The token ids of words, kept from task to task while a Python worker lives."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
 
-    LIMIT = 200_000
+    tokenizer = Tokenizer.from_str(model)
+    return Remembered(lambda words: (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
 
-    def __init__(self, tokenizer):
-        self.tokenizer = tokenizer
 
-    def of(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self) >= self.LIMIT:
-            self.clear()
-        new = list({c for chunks in split for c in chunks if c not in self})
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[chunk] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, chunks)) for chunks in split]
+def _words(text: str | None, lower: bool) -> list[str]:
+    """What stands between spaces. Lower-casing A-Z here leaves fewer distinct words to
+    tokenise; special tokens, which begin with ``<``, are case-sensitive."""
+    text = text or ""
+    if lower and "<" not in text:
+        text = text.encode().lower().decode()
+    return text.replace("\n", " ").split(" ")
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
@@ -89,15 +91,13 @@ def tokenize(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) ->
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        ids_of = _ChunkIds(Tokenizer.from_str(model.value))
+        known, lower = _known_words(model.value), '"Lowercase"' in model.value
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 rows = []
-                for row, ids in enumerate(ids_of.of([t or "" for t in part.column("text").to_pylist()])):
+                words = [_words(t, lower) for t in part.column("text").to_pylist()]
+                for row, ids in enumerate(known.join(words)):
                     ids += end
                     rows += [(row, i // capacity // 4, i // 4, ids[i : i + 4 * capacity]) for i in range(0, len(ids), 4 * capacity)]
                 row, piece, start, ids = zip(*rows)

@@ -16,12 +16,13 @@ import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from panelkit.llm.common import quoted
+from panelkit.llm.common import Remembered, quoted
 from panelkit.session import ship_package
 
 SPACE = "▁"
@@ -87,9 +88,8 @@ def parse_model(data: bytes) -> PieceModel:
 class Codec:
     """Encodes and decodes texts with a SentencePiece model."""
 
-    LIMIT = 200_000
-
-    def __init__(self, data: bytes, threads: int = 1):
+    def __init__(self, data: bytes, threads: int = 1, original=None):
+        """``original`` is a ``SentencePieceProcessor`` that every distinct word is held against."""
         os.environ["TOKENIZERS_PARALLELISM"] = "true" if threads > 1 else "false"
         os.environ["RAYON_NUM_THREADS"] = str(threads)
         from tokenizers import Regex, Tokenizer, models, normalizers
@@ -111,8 +111,8 @@ class Codec:
         # Words can be encoded by themselves if no piece goes on behind a space or holds a newline.
         by_word = model.kind == BPE and not any(re.search(f"[^{SPACE}]{SPACE}|\n.|.\n", t, re.S) for t, _, k in model.pieces if k == NORMAL)
         self.words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if by_word else r"(?s).+")
-        self.by_word = by_word
-        self.known: dict[str, bytes] = {}
+        self.by_word, self.original = by_word, original
+        self.known = Remembered(self._encode_words)
         self.differ: set[str] = set()
         self.bytes_of = [bytes([int(t[1:-1], 16)]) if k == BYTE else t.replace(SPACE, " ").encode() for t, _, k in model.pieces]
 
@@ -132,23 +132,22 @@ class Codec:
             text = " " + text
         return text.replace(" ", SPACE) if self.model.mark_spaces else text
 
-    def encode(self, texts: list[str], original=None) -> tuple[list[bytes], list[bool]]:
-        """The ids of every text, as 32-bit little-endian integers, and whether ``original``,
-        a ``SentencePieceProcessor``, gives the same for all its words."""
-        split = [self.words.findall(self.prepare(t)) for t in texts]
-        if len(self.known) >= self.LIMIT:
-            self.known.clear()
-        new = list({w for words in split for w in words if w not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        if original and self.by_word:
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        found = [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        if self.original and self.by_word:
             # Behind a newline, words stand without the blank that is put before a text.
-            before = len(original.encode("\n"))
-            theirs = original.encode(["\n" + w.replace(SPACE, " ") for w in new])
-            self.differ |= {w for w, ids in zip(new, theirs) if np.array(ids[before:], "<u4").tobytes() != self.known[w]}
-        encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        if original and not self.by_word:
-            return encoded, [np.array(ids, "<u4").tobytes() == e for ids, e in zip(original.encode(texts), encoded)]
+            before = len(self.original.encode("\n"))
+            theirs = self.original.encode(["\n" + w.replace(SPACE, " ") for w in words])
+            self.differ |= {w for w, ids, own in zip(words, theirs, found) if np.array(ids[before:], "<u4").tobytes() != own}
+        return found
+
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
+        """The ids of every text, as 32-bit little-endian integers, and whether the original
+        library gives the same for all its words; true without that library."""
+        split = [self.words.findall(self.prepare(t)) for t in texts]
+        encoded = self.known.join(split)
+        if self.original and not self.by_word:
+            return encoded, [np.array(ids, "<u4").tobytes() == e for ids, e in zip(self.original.encode(texts), encoded)]
         return encoded, [not self.differ or self.differ.isdisjoint(words) for words in split]
 
     def decode(self, ids: list[bytes]) -> list[str]:
@@ -157,6 +156,16 @@ class Codec:
         return [t.removeprefix(" ") for t in texts] if self.model.dummy_prefix else texts
 
 
+@lru_cache(maxsize=1)
+def _codec(model: bytes, threads: int, verify: bool) -> Codec:
+    """A codec that is kept from task to task while a Python worker lives."""
+    if not verify:
+        return Codec(model, threads)
+    from sentencepiece import SentencePieceProcessor
+
+    return Codec(model, threads, SentencePieceProcessor(model_proto=model))
+
+
 def encode_documents(docs: DataFrame, model_file: str, threads: int = 1, verify: bool = False) -> DataFrame:
     """``doc_id, ids, decoded, parity`` of every row.
 
@@ -170,17 +179,12 @@ def encode_documents(docs: DataFrame, model_file: str, threads: int = 1, verify:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(model.value, threads)
-        original = None
-        if verify:
-            from sentencepiece import SentencePieceProcessor
-
-            original = SentencePieceProcessor(model_proto=model.value)
+        codec = _codec(model.value, threads, verify)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 texts = [t or "" for t in part.column("text").to_pylist()]
-                ids, same = codec.encode(texts, original)
+                ids, same = codec.encode(texts)
                 same = same if verify else [None] * len(same)
                 columns = [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array(codec.decode(ids), pa.string()), pa.array(same, pa.bool_())]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "decoded", "parity"])
