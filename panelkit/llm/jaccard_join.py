@@ -35,7 +35,7 @@ from panelkit.llm.common import WordHashes, connected_components, materialise, m
 from panelkit.session import broadcast_if_bounded, ship_package
 
 # Shingles of candidate sets that one task compares at once.
-BLOCK_SHINGLES = 1 << 19
+BLOCK_SHINGLES = 1 << 21
 # In the cost of a cut: how many sets of a band may agree by chance in a range without
 # shingles, and how many digests a document may have at most for ranges that may differ.
 BY_CHANCE = 10_000
@@ -87,6 +87,8 @@ def cut(band: int, percent: int) -> tuple[np.ndarray, int, bool]:
 
 def digests(shingles: np.ndarray, percent: int) -> np.ndarray:
     """The digests under which a set is indexed; two linked, different sets share one."""
+    if percent >= 100:  # only equal sets link, and they are one class anyway
+        return np.zeros(0, np.uint64)
     tops = band_tops(percent)
     own = int(np.searchsorted(tops, len(shingles)))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(0x9E3779B97F4A7C15)), dtype=np.uint64)])
@@ -153,7 +155,10 @@ def links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, set_digest, digests`` of every row."""
+    """``doc_id, n_shingles, set_digest, digests`` of every row.
+
+    Digests take as much room as the texts, so they are worked out anew, not stored.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,15 +192,15 @@ def _candidates(classes: DataFrame) -> DataFrame:
 def _verified(docs: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
     """Exact links ``a, b`` that connect all linked candidates.
 
-    The sets of one candidate group are dealt into blocks of bounded size, and every
-    two blocks are compared in a task of their own.
+    A large group of candidates is parted by size, as only sets of like size link. The sets
+    of a part are dealt into blocks of bounded size, and every two blocks are compared in a
+    task of their own.
     """
 
-    def shingled(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def shingled(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
         hashes = WordHashes()
-        for frame in frames:
-            sets = [shingle_set(t, words, hashes).tobytes() for t in frame.pop("text")]
-            yield frame.assign(shingles=sets)
+        for column in columns:
+            yield pd.Series([shingle_set(t, words, hashes).tobytes() for t in column], dtype=object)
 
     def compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for nodes, sets in _groups(frames):
@@ -203,17 +208,23 @@ def _verified(docs: DataFrame, candidates: DataFrame, words: int, percent: int)
             if pairs:
                 yield pd.DataFrame([(nodes[x], nodes[y]) for x, y in pairs], columns=["a", "b"])
 
-    load = candidates.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = candidates.join(load, "root").select("node", "root", "blocks")
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    # Linked sets lie in the same or adjacent bands of this logarithm of their size.
+    band = F.floor(F.log("n_shingles") / float(np.log(100 / percent) * 1.0001 if percent < 100 else 1)).cast("int")
+    total = candidates.groupBy("root").agg(F.sum("n_shingles").alias("total"))
+    parts = F.when(F.col("total") <= BLOCK_SHINGLES, F.array(F.lit(0))).otherwise(F.array(band, band + 1))
+    dealt = candidates.join(total, "root").select("node", "root", "n_shingles", F.explode(parts).alias("part"))
+    load = dealt.groupBy("root", "part").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    members = dealt.join(load, ["root", "part"]).groupBy("node", "root").agg(F.collect_list(F.struct("part", "blocks")).alias("parts"))
+
     texts = docs.select(quoted("doc_id").alias("node"), quoted("text").cast("binary").alias("text"))
-    sets = texts.join(broadcast_if_bounded(members), "node").mapInPandas(
-        shingled, f"node {kind}, root {kind}, blocks int, shingles binary"
-    )
+    sets = texts.join(broadcast_if_bounded(members), "node").select("root", "node", "parts", F.pandas_udf(shingled, "binary")("text").alias("shingles"))
+    sets = sets.select("root", "node", "shingles", F.inline("parts"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     pairs = sets.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = pairs.select("root", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "node", "shingles")
-    ordered = dealt.repartition("root", "one", "two").sortWithinPartitions("root", "one", "two", "node")
+    key = ["root", "part", "one", "two"]
+    pairs = pairs.select("root", "part", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "node", "shingles")
+    ordered = pairs.repartition(*key).sortWithinPartitions(*key, "node")
+    kind = docs.schema["doc_id"].dataType.simpleString()
     return ordered.mapInPandas(compared, f"a {kind}, b {kind}").where("a <> b")
 
 
@@ -224,11 +235,11 @@ def _groups(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[bytes]]
     """
     last, nodes, sets = None, [], []
     for frame in frames:
-        for root, one, two, node, shingles in frame[["root", "one", "two", "node", "shingles"]].itertuples(index=False):
-            if (root, one, two) != last:
+        for *key, node, shingles in frame[["root", "part", "one", "two", "node", "shingles"]].itertuples(index=False):
+            if key != last:
                 if nodes:
                     yield nodes, sets
-                last, nodes, sets = (root, one, two), [], []
+                last, nodes, sets = key, [], []
             nodes.append(node)
             sets.append(shingles)
     if nodes:
@@ -242,13 +253,15 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     ``words``-word shingles. ``component_id`` is the smallest ``doc_id`` that links reach.
     """
     ship_package(docs.sparkSession)
-    profiles = materialise(_profiles(docs, words, percent), "shingle-profiles")
-    known = profiles.where("doc_id is not null and n_shingles > 0")
+    every = _profiles(docs, words, percent)
+    profiles = materialise(every.drop("digests"), "shingle-profiles")
+    linkable = "doc_id is not null and n_shingles > 0"
+    known = profiles.where(linkable)
     classes = materialise(
         known.groupBy("set_digest").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("copies")), "shingle-classes"
     )
     # One row of each class brings its digests.
-    firsts = known.select("doc_id", "set_digest", "digests").join(
+    firsts = every.where(linkable).select("doc_id", "set_digest", "digests").join(
         broadcast_if_bounded(classes.where("copies > 1").select("set_digest", "node")), "set_digest", "left"
     ).where("node is null or node = doc_id").select(F.col("doc_id").alias("node"), "digests")
     candidates = _candidates(firsts).join(classes.select("node", "n_shingles"), "node")
