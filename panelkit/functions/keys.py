@@ -49,8 +49,13 @@ def attribute_column_name(attribute: str | Column = "AttributeKey", key: str | C
 
 
 def normal_id(id_col: str | Column = "ID") -> Column:
-    """Lower-cased ID without leading zeros; an all-zero ID becomes ``'0'``."""
-    stripped = F.regexp_replace(F.lower(_col(id_col)), r"^0+", "")
+    """Lower-cased ID without leading zeros; an all-zero ID becomes ``'0'``.
+
+    Each character is lower-cased for itself. ``lower`` alone would turn a final capital
+    sigma into another letter than elsewhere, and a dotted capital I into two characters.
+    """
+    lowered = F.lower(F.translate(_col(id_col), "\u03a3\u0130", "\u03c3i"))
+    stripped = F.regexp_replace(lowered, r"^0+", "")
     return F.when((stripped == F.lit("")) & (F.length(_col(id_col)) > 0), F.lit("0")).otherwise(stripped)
 
 

@@ -47,13 +47,14 @@ def latest_records(records: DataFrame) -> DataFrame:
 
 
 def latest_single_select_answers(records: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Per (ID, single-select attribute): the answer of the latest line answering it."""
+    """Per (ID, single-select attribute): the answer of the latest line answering it,
+    with the columns of ``RECORD_ORDER`` that later merges compare."""
     lines = record_lines(usable_records(records))
     answers = line_single_select_answers(usable_records(records), taxonomy)
     joined = answers.join(lines.select("delivery_id", "line_no", "ID", "received_at"), ["delivery_id", "line_no"])
     return latest_by(
         joined, ["ID", "AttributeKey"], RECORD_ORDER, ["ID", "AttributeKey", "value", "received_at", "delivery_id", "line_no"]
-    ).select("ID", "AttributeKey", "value", "received_at")
+    )
 
 
 class VersionedTable:

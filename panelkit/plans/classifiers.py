@@ -241,17 +241,21 @@ def compare_classifiers_all_tasks(spark: SparkSession, data_dir: str, out_dir: s
 
 
 def score_audience(spark: SparkSession, data_dir: str, evkey: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Score every rid's current vector with the task's best tuned model."""
+    """Score every rid's current vector with the task's best tuned model.
+
+    Scores go to ``<out_dir>/evkey2=<evkey>``. A run that finds the reports of an earlier
+    one tunes only the best family again, with the same seed.
+    """
     task = _task(spark, data_dir, evkey)
     out = out_dir or scratch_path(spark, "audience")
-    report, models = compare_task(spark, data_dir, f"{out}/comparison", task)
+    report, models = compare_task(spark, data_dir, f"{out}/_comparison/evkey2={task}", task)
     best = best_classifier(report).collect()[0]["classifier"]
-    model = models[best]
+    model = models.get(best) or T.tune_classifier(train_test(spark, data_dir, task)[0], best)[0]
     latest = V.latest_vectors(read_rid_vectors(spark, data_dir))
     rows = T.prepare(latest.select("rid", "computed_at", as_doubles("bottleneck").alias("x")))
     scores = model.score(rows).select("rid", "probability", "prediction")
-    sinks.write_parquet(scores, f"{out}/scores/evkey2={task}")
-    return spark.read.parquet(f"{out}/scores/evkey2={task}")
+    sinks.write_parquet(scores, f"{out}/evkey2={task}")
+    return spark.read.parquet(f"{out}/evkey2={task}")
 
 
 def vector_segments(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 42) -> DataFrame:

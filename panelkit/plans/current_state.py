@@ -67,7 +67,7 @@ def latest_single_select_answers(spark: SparkSession, data_dir: str, out_dir: st
     table = C.VersionedTable(spark, out_dir or scratch_path(spark, "answer_profile"))
     records, taxonomy = read_answer_records(spark, data_dir), read_answer_taxonomy(spark, data_dir)
     updates = C.latest_single_select_answers(records, taxonomy)
-    return C.merge_into_table(table, updates, ["ID", "AttributeKey"], ["received_at"]).select(
+    return C.merge_into_table(table, updates, ["ID", "AttributeKey"], C.RECORD_ORDER).select(
         "ID", "AttributeKey", "value", "received_at"
     )
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.operators import current as C
 from panelkit.operators import labels as L
 from panelkit.operators import metrics as M
 from panelkit.operators import selection as S
@@ -70,9 +71,10 @@ LATEST_VECTOR_PER_RID_SQL = f"""SELECT rid, bottleneck, computed_at, model_versi
 WHERE rn = 1"""
 
 
-def latest_vector_per_rid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most recently computed valid vector of every rid."""
-    return V.latest_vectors(read_rid_vectors(spark, data_dir))
+def latest_vector_per_rid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the most recently computed valid vector of every rid into a table keyed by rid."""
+    table = C.VersionedTable(spark, out_dir or scratch_path(spark, "current_vectors"))
+    return C.merge_into_table(table, V.latest_vectors(read_rid_vectors(spark, data_dir)), ["rid"], ["computed_at"])
 
 
 EXPAND_VECTOR_FEATURES_SQL = f"""SELECT rid, computed_at, CAST(p - 1 AS INTEGER) AS feature, CAST(bottleneck[p] AS DOUBLE) AS value

@@ -8,11 +8,14 @@ handed to Spark unchanged, so any Hadoop file system (``s3a://``, ``abfs://``,
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.functions.keys import is_header_row
+from panelkit.session import path_exists
 
 RECORD_COLUMNS = ["ID", "ATTRIBUTES", "delivery_id", "line_no", "answered_at", "received_at"]
 TAXONOMY_COLUMNS = ["survey_value_key", "AttributeKey", "attribute_type"]
@@ -74,14 +77,20 @@ def read_answer_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_taxonomy(spark, table_path(data_dir, ANSWER_TAXONOMY), "parquet")
 
 
+# Characters that a partition folder's name holds as % and their hexadecimal code.
+IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
+
 def read_task_labels(spark: SparkSession, root: str, evkey: str) -> DataFrame:
     """Label rows of one task from a matrix stored as ``<root>/evkey2=<evkey>/``.
 
-    Only that task's folder is listed and read.
+    Only that task's folder is listed and read. A task without a folder gives no rows.
     """
     schema = "rid bigint, evkey string, label int"
-    df = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/evkey2={evkey}")
-    return df.where(F.col("evkey") == F.lit(evkey)).select("rid", "evkey", "label")
+    folder = f"{root.rstrip('/')}/evkey2={IN_FOLDER_NAMES.sub(lambda c: f'%{ord(c[0]):02X}', evkey)}"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder).where(F.col("evkey") == F.lit(evkey))
 
 
 def read_vectors(spark: SparkSession, path: str) -> DataFrame:

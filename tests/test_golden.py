@@ -14,8 +14,11 @@ from panelkit.operators import metrics as M
 from panelkit.operators import neighbors as N
 from panelkit.operators import selection as S
 from panelkit.operators import splits as P
+from panelkit.operators.current import RECORD_ORDER, VersionedTable, latest_single_select_answers, merge_into_table
+from panelkit.operators.quality import is_late
 from panelkit.plans.answer_tables import build_tables
-from panelkit.sources.tables import read_records, read_taxonomy
+from panelkit.plans.streams import daily_counts_in_receipt_order
+from panelkit.sources.tables import read_records, read_task_labels, read_taxonomy
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
 RECORD_SCHEMA = "ID string, ATTRIBUTES string, delivery_id bigint, line_no bigint, answered_at timestamp, received_at timestamp"
@@ -257,3 +260,44 @@ def test_quarantine_reasons(spark):
     got = sorted((r["line_no"], r["reason"], r["copies"]) for r in validate_records(recs, taxonomy(spark, BASE_TAXONOMY)).collect())
     assert got == [(1, "header_row", 1), (2, "null_id", 1), (3, "no_keys", 1),
                    (4, "empty_key", 2), (4, "late_answer", 2), (4, "repeated_line", 2)]
+
+
+def test_task_without_label_rows_gives_none(spark, scratch):
+    rows = [(1, "E 1/a", 0), (2, "007", 1)]
+    labels = spark.createDataFrame(rows, "rid bigint, evkey string, label int")
+    labels.withColumn("evkey2", F.col("evkey")).write.partitionBy("evkey2").parquet(f"{scratch}/labels")
+    read = lambda evkey: [tuple(r) for r in read_task_labels(spark, f"{scratch}/labels", evkey).collect()]
+    assert [read("E 1/a"), read("007"), read("7"), read("E2")] == [[rows[0]], [rows[1]], [], []]
+
+
+def test_normal_id_lowers_each_letter_for_itself(spark):
+    df = spark.createDataFrame([("ΑΣ",), ("ασ",), ("0İ",)], "ID string")
+    assert [r[0] for r in df.select(normal_id("ID")).collect()] == ["ασ", "ασ", "i"]
+
+
+def test_late_means_thirty_full_days_in_any_time_zone(spark):
+    rows = [("2026-02-20T12:00:00Z", "2026-03-22T11:30:00Z"), ("2026-02-20T12:00:00Z", "2026-03-22T12:00:01Z"), (None, "2026-03-22T12:00:00Z")]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(rows, "a string, r string").selectExpr("to_timestamp(a) answered_at", "to_timestamp(r) received_at")
+        assert [r[0] for r in df.select(is_late()).collect()] == [False, True, False]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_equal_receipt_times_keep_the_greatest_delivery_in_any_merge_order(spark, scratch):
+    tax = taxonomy(spark, BASE_TAXONOMY)
+    table = VersionedTable(spark, f"{scratch}/profile")
+    for delivery, key in ((2, "12"), (1, "11")):
+        batch = spark.createDataFrame([("u1", key, delivery, 2, T0, T0)], RECORD_SCHEMA)
+        merged = merge_into_table(table, latest_single_select_answers(batch, tax), ["ID", "AttributeKey"], RECORD_ORDER)
+    assert [r["value"] for r in merged.collect()] == ["12"]
+
+
+def test_daily_counts_keep_answers_on_time_and_drop_late_ones(spark, scratch):
+    day = lambda n: T0 + dt.timedelta(days=n)
+    # (key, collected, received): each delivery is received after the one before.
+    rows = [("a", 0, 2), ("b", 18, 20), ("c", 15, 21), ("late", 1, 22)]
+    data = [("u1", key, n, 2, day(a), day(r)) for n, (key, a, r) in enumerate(rows)]
+    counted = daily_counts_in_receipt_order(spark, spark.createDataFrame(data, RECORD_SCHEMA))
+    assert {r["survey_value_key"]: r["occurrences"] for r in counted.collect()} == {"a": 1, "b": 1, "c": 1}
