@@ -48,10 +48,11 @@ def shingle_set(text: bytes | None, words: int, hashes: WordHashes) -> np.ndarra
     if not len(h):
         return h
     n = min(words, len(h))
+    factors = mix(np.arange(1, n + 1, dtype=np.uint64)) | np.uint64(1)
     total = np.full(len(h) - n + 1, n, np.uint64)
     for i in range(n):
-        total = mix(total * np.uint64(31) + h[i : len(h) - n + 1 + i])
-    return np.unique(total)
+        total += h[i : len(h) - n + 1 + i] * factors[i]
+    return np.unique(mix(total))
 
 
 @lru_cache(maxsize=None)
@@ -154,10 +155,10 @@ def links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return found
 
 
-def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, set_digest, digests`` of every row.
+def _profiles(docs: DataFrame, words: int, percent: int, indexed: bool) -> DataFrame:
+    """``doc_id, n_shingles, set_digest, digests`` of every row; no digests unless ``indexed``.
 
-    Digests take as much room as the texts, so they are worked out anew, not stored.
+    Digests take as much room as the texts, so they are worked out when needed, not stored.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -171,7 +172,7 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 shingles = shingle_set(text.as_py(), words, hashes)
                 sizes.append(len(shingles))
                 whole.append(blake2b(shingles.tobytes(), digest_size=16).digest())
-                found.append(digests(shingles, percent) if len(shingles) else shingles)
+                found.append(digests(shingles, percent) if indexed and len(shingles) else shingles[:0])
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
             flat = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
             columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(whole, pa.binary()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))]
@@ -197,14 +198,10 @@ def _verified(docs: DataFrame, candidates: DataFrame, words: int, percent: int)
     task of their own.
     """
 
-    def shingled(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        hashes = WordHashes()
-        for column in columns:
-            yield pd.Series([shingle_set(t, words, hashes).tobytes() for t in column], dtype=object)
-
     def compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for nodes, sets in _groups(frames):
-            pairs = links([np.frombuffer(s, np.uint64) for s in sets], percent)
+        hashes = WordHashes()
+        for nodes, texts in _groups(frames):
+            pairs = links([shingle_set(t, words, hashes) for t in texts], percent)
             if pairs:
                 yield pd.DataFrame([(nodes[x], nodes[y]) for x, y in pairs], columns=["a", "b"])
 
@@ -216,34 +213,34 @@ def _verified(docs: DataFrame, candidates: DataFrame, words: int, percent: int)
     load = dealt.groupBy("root", "part").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = dealt.join(load, ["root", "part"]).groupBy("node", "root").agg(F.collect_list(F.struct("part", "blocks")).alias("parts"))
 
+    # Texts travel, as they take less room than the hashes of their shingles.
     texts = docs.select(quoted("doc_id").alias("node"), quoted("text").cast("binary").alias("text"))
-    sets = texts.join(broadcast_if_bounded(members), "node").select("root", "node", "parts", F.pandas_udf(shingled, "binary")("text").alias("shingles"))
-    sets = sets.select("root", "node", "shingles", F.inline("parts"))
+    texts = texts.join(broadcast_if_bounded(members), "node").select("root", "node", "text", F.inline("parts"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    pairs = sets.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pairs = texts.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     key = ["root", "part", "one", "two"]
-    pairs = pairs.select("root", "part", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "node", "shingles")
+    pairs = pairs.select("root", "part", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "node", "text")
     ordered = pairs.repartition(*key).sortWithinPartitions(*key, "node")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return ordered.mapInPandas(compared, f"a {kind}, b {kind}").where("a <> b")
 
 
 def _groups(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[bytes]]]:
-    """The nodes and sets of consecutive rows of one group and pair of blocks.
+    """The nodes and texts of consecutive rows of one group and pair of blocks.
 
-    Most groups hold two or three sets, so rows are gathered one by one.
+    Most groups hold two or three texts, so rows are gathered one by one.
     """
-    last, nodes, sets = None, [], []
+    last, nodes, texts = None, [], []
     for frame in frames:
-        for *key, node, shingles in frame[["root", "part", "one", "two", "node", "shingles"]].itertuples(index=False):
+        for *key, node, text in frame[["root", "part", "one", "two", "node", "text"]].itertuples(index=False):
             if key != last:
                 if nodes:
-                    yield nodes, sets
-                last, nodes, sets = key, [], []
+                    yield nodes, texts
+                last, nodes, texts = key, [], []
             nodes.append(node)
-            sets.append(shingles)
+            texts.append(text)
     if nodes:
-        yield nodes, sets
+        yield nodes, texts
 
 
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -253,15 +250,14 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     ``words``-word shingles. ``component_id`` is the smallest ``doc_id`` that links reach.
     """
     ship_package(docs.sparkSession)
-    every = _profiles(docs, words, percent)
-    profiles = materialise(every.drop("digests"), "shingle-profiles")
+    profiles = materialise(_profiles(docs, words, percent, indexed=False).drop("digests"), "shingle-profiles")
     linkable = "doc_id is not null and n_shingles > 0"
     known = profiles.where(linkable)
     classes = materialise(
         known.groupBy("set_digest").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("copies")), "shingle-classes"
     )
     # One row of each class brings its digests.
-    firsts = every.where(linkable).select("doc_id", "set_digest", "digests").join(
+    firsts = _profiles(docs, words, percent, indexed=True).where(linkable).select("doc_id", "set_digest", "digests").join(
         broadcast_if_bounded(classes.where("copies > 1").select("set_digest", "node")), "set_digest", "left"
     ).where("node is null or node = doc_id").select(F.col("doc_id").alias("node"), "digests")
     candidates = _candidates(firsts).join(classes.select("node", "n_shingles"), "node")
