@@ -1,10 +1,10 @@
 """License scan: phrases that name a license, and notices found by their rarest words.
 
-``TEMPLATES`` are license notices as words. An index maps each of their words to the
-places where notices hold it. In a text, the license words that the fewest documents of
-the corpus hold are looked up; each place where one stands suggests where a notice would
-begin. A notice is found if most of its words stand there in their places and one of its
-key phrases is among them. All places count, however many there are.
+``TEMPLATES`` are license notices as words. A notice is found where most of its words
+stand in their places and one of its key phrases is among them. An index holds, of every
+notice, the words that the fewest documents of the corpus hold: so many that a text can't
+lack them all and still match. Each place where one stands suggests where the notice would
+begin, and every such start is checked, so the index saves work and misses nothing.
 
 Words are runs of letters, digits and non-ASCII characters with A-Z lower-cased. Null
 texts have no words. Each row is scanned for itself, so repeated rows get equal results.
@@ -46,11 +46,11 @@ TEMPLATES = (
     ("cc-by", "licensed under a creative commons attribution 4 0 international license", ("commons attribution 4",)),
     ("unlicense", "this is free and unencumbered software released into the public domain", ("unencumbered software",)),
 )
-LOOKED_UP = 8
 LEAST_SHARE = 0.7
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
 Index = dict[bytes, list[tuple[int, int]]]
+Notice = tuple[str, list[bytes], list[bytes]]
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -67,43 +67,42 @@ def _phrase_places(words: list[bytes], phrase: list[bytes]) -> list[int]:
     return places
 
 
-def build_index(templates=TEMPLATES) -> tuple[Index, list[tuple[str, list[bytes], list[bytes]]]]:
-    """The places of every word, and the templates as words."""
-    index, split = defaultdict(list), []
-    for t, (label, notice, keys) in enumerate(templates):
-        words = notice.encode().split()
-        split.append((label, words, [b" " + k.encode() + b" " for k in keys]))
-        for place, word in enumerate(words):
-            index[word].append((t, place))
-    return dict(index), split
+def split_templates(templates=TEMPLATES) -> list[Notice]:
+    """Label, words and key phrases of every notice."""
+    return [(label, notice.encode().split(), [b" " + k.encode() + b" " for k in keys]) for label, notice, keys in templates]
 
 
-def match_notices(words: list[bytes], index: Index, templates: list, rarity: dict[bytes, float]) -> tuple[set[str], float]:
+def build_index(templates: list[Notice], rarity: dict[bytes, float]) -> Index:
+    """Word to ``(notice, place)``, for the rarest words of every notice.
+
+    A match may miss some places; one more than that are indexed, so it holds one of them.
+    """
+    index = defaultdict(list)
+    for t, (_, notice, _) in enumerate(templates):
+        least = next(n for n in range(len(notice) + 1) if n / len(notice) >= LEAST_SHARE)
+        rarest = sorted(range(len(notice)), key=lambda place: (-rarity.get(notice[place], 0.0), notice[place], place))
+        for place in rarest[: len(notice) - least + 1]:
+            index[notice[place]].append((t, place))
+    return dict(index)
+
+
+def match_notices(words: list[bytes], index: Index, templates: list[Notice]) -> tuple[set[str], float]:
     """Labels of the notices in a text, and the best share of a notice that it holds."""
-    rare = sorted(index.keys() & set(words), key=lambda w: (-rarity.get(w, 0.0), w))[:LOOKED_UP]
-    chosen = set(rare)
-    starts = Counter()
-    for at, word in enumerate(words) if chosen else ():
-        if word in chosen:
-            starts.update((t, at - place) for t, place in index[word])
+    starts = {(t, at - place) for at, word in enumerate(words) if word in index for t, place in index[word]}
     labels, best = set(), 0.0
-    for (t, start), votes in starts.items():
+    for t, start in starts:
         label, notice, keys = templates[t]
-        # One shared word is no evidence, except that some notices have one rare word.
-        if votes < 2 and len(chosen) > 1:
-            continue
         there = words[max(start, 0) : max(start + len(notice), 0)]
         share = sum(a == b for a, b in zip(there, notice[max(-start, 0) :])) / len(notice)
-        text = b" " + b" ".join(there) + b" "
-        if share >= LEAST_SHARE and any(k in text for k in keys):
+        if share >= LEAST_SHARE and any(k in b" " + b" ".join(there) + b" " for k in keys):
             labels.add(label)
             best = max(best, share)
     return labels, best
 
 
-def word_rarity(docs: DataFrame, index: Index) -> dict[bytes, float]:
+def word_rarity(docs: DataFrame, templates: list[Notice]) -> dict[bytes, float]:
     """Inverse document frequency of every license word, over all of ``docs``."""
-    vocabulary = set(index)
+    vocabulary = {word for _, notice, _ in templates for word in notice}
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = Counter()
@@ -127,8 +126,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     found, and ``score`` is the best share of a notice that the text holds, or 0.
     """
     ship_package(docs.sparkSession)
-    index, templates = build_index()
-    rarity = word_rarity(docs, index)
+    templates = split_templates()
+    index = build_index(templates, word_rarity(docs, templates))
     phrases = [(p.encode().split(), label) for p, label in PHRASES.items()]
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,7 +138,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
                 places = {label: _phrase_places(words, phrase) for phrase, label in phrases}
                 every = [p for found in places.values() for p in found]
                 base = {label for label, found in places.items() if found}
-                more, score = match_notices(words, index, templates, rarity)
+                more, score = match_notices(words, index, templates)
                 first, last = (min(every), max(every)) if every else (None, None)
                 rows.append((len(words), len(every), first, last, ",".join(sorted(base)), ",".join(sorted(base | more)), score))
             names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]

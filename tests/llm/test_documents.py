@@ -131,6 +131,43 @@ def test_licenses(docs):
     assert found[0].n_words == 0 and found[5].labels == ""
 
 
+def test_all_notices_of_a_text_are_found(spark):
+    """Made-up files: common notices beside rarer ones, and beside prose with rarer license words."""
+    notice = {label: words for label, words, _ in reversed(licenses.TEMPLATES)}
+    prose = "binary code commons domain mozilla attribution international unencumbered lesser gnu"
+    texts = [f"{notice['mit']}. {notice['bsd']}.", f"{prose} {notice['mit']} {prose}", " ".join(notice.values()), *[notice["mit"]] * 20]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()}
+    assert (found[0], found[1], found[2]) == ("bsd,mit", "mit", ",".join(sorted(notice)))
+
+
+def test_notices_equal_a_search_at_every_start():
+    """Made-up notices with some words replaced or cut off, and any words being the rare ones."""
+    rng = np.random.default_rng(5)
+    templates = licenses.split_templates()
+    vocabulary = sorted({w for _, notice, _ in templates for w in notice})
+    partly = 0
+    for _ in range(300):
+        words = []
+        for t in rng.integers(0, len(templates), 3):
+            changed = rng.random(len(templates[t][1])) < rng.choice([0, 0.15, 0.3])
+            words += [vocabulary[rng.integers(len(vocabulary))] if c else w for w, c in zip(templates[t][1], changed)]
+        words = words[rng.integers(0, 6) : len(words) - rng.integers(0, 6)]
+        labels, best = set(), 0.0
+        for label, notice, keys in templates:
+            for start in range(-len(notice), len(words)):
+                held = [words[start + i] if 0 <= start + i < len(words) else None for i in range(len(notice))]
+                share = sum(a == b for a, b in zip(held, notice)) / len(notice)
+                text = b" " + b" ".join(w for w in held if w is not None) + b" "
+                if share >= licenses.LEAST_SHARE and any(k in text for k in keys):
+                    labels.add(label)
+                    best = max(best, share)
+        partly += 0 < best < 1
+        index = licenses.build_index(templates, dict(zip(vocabulary, rng.random(len(vocabulary)))))
+        assert licenses.match_notices(words, index, templates) == (labels, best)
+    assert partly
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert quality_rules.judge(none).count() == 0
