@@ -108,10 +108,11 @@ def tokenize(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) ->
     return named.mapInArrow(pieces, f"doc_id {kind}, piece int, start long, length long, ids binary")
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_PIECES) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_PIECES, row_key: str | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length`` up to ``capacity``.
 
-    Every row moves once, so leave large columns out and join them later.
+    Every row moves once, so leave large columns out and join them later. ``row_key``, the
+    last column if given, tells equal rows apart and has no say in where other rows go.
     """
     ship_package(pieces.sparkSession)
     pieces = materialise(pieces.select(*others(pieces, PLACEMENT)), "pieces")
@@ -124,6 +125,19 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_
             yield frame.assign(sequence_id=numbers + (int(shard) << 40), offset=offsets)
 
     # Rows are dealt by their content, so a task that runs again packs the same rows.
-    deal = F.pmod(F.xxhash64(*[quoted(c) for c in pieces.columns]), F.lit(shards)).cast("int")
+    deal = F.pmod(F.xxhash64(*[quoted(c) for c in pieces.columns if c != row_key]), F.lit(shards)).cast("int")
     dealt = pieces.withColumn("_shard", deal).repartition("_shard")
     return dealt.sortWithinPartitions("_shard", *[quoted(c) for c in pieces.columns]).mapInPandas(packed, ", ".join(places))
+
+
+def pack_with_ids(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_PIECES) -> DataFrame:
+    """The rows of ``tokenize`` with ``sequence_id`` and ``offset``: a sequence is the ``ids``
+    of its rows, by ``offset``.
+
+    Texts are tokenised once; rows without ids are packed, and the ids joined to them.
+    """
+    # The key is stored with the ids, as a second run of a task could number rows anew.
+    pieces = materialise(pieces.withColumn("_row", F.monotonically_increasing_id()), "tokens")
+    slim = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("_crc32"), "_row")
+    placed = pack(slim, capacity, shard_pieces, row_key="_row").select("_row", *PLACEMENT)
+    return pieces.join(placed, "_row").drop("_row")

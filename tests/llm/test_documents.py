@@ -2,12 +2,13 @@
 
 import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panelkit.llm import jaccard_join, jobs, licenses, line_dedup, packing, quality_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0d]+")
@@ -117,6 +118,21 @@ def test_packing(docs):
     assert max(ends.values()) <= 4096
 
 
+def test_packed_sequences_hold_their_tokens(spark, docs):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(jobs.word_tokenizer())
+    # Ids that are null or shared by different and by equal texts.
+    again = docs.union(docs.where("doc_id in (5, 8)")).withColumn("doc_id", F.expr("if(doc_id = 0, null, doc_id div 4)"))
+    sequences = defaultdict(list)
+    for r in sorted(corpus_pipeline.pack_sequences(spark, again, "").collect(), key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == len(sequences[r.sequence_id])
+        sequences[r.sequence_id] += np.frombuffer(r.ids, "<u4").tolist()
+    assert max(map(len, sequences.values())) <= 4096
+    want = Counter(t for r in again.collect() for t in [*plain.encode(r.text or "", add_special_tokens=False).ids, 1])
+    assert Counter(sum(sequences.values(), [])) == want
+
+
 def test_packing_wastes_little():
     lengths = np.random.default_rng(3).integers(1, 3000, 5000)
     numbers, _ = packing.place(lengths)
