@@ -155,11 +155,49 @@ def test_boosting_lowers_training_loss_and_alpha_zeroes_leaves(spark, small_rows
     assert all(v == 0 for t in heavy.trees for v in t["leaves"].values())
 
 
-def test_distributed_and_single_task_boosting_agree_on_structure(spark, small_rows):
-    params = dict(n_estimators=2, learning_rate=0.1, max_depth=2, subsample=1.0, colsample_bytree=1.0, reg_alpha=0.0, reg_lambda=1.0)
-    dist = B.fit_regularized_boosting(small_rows.select("row_id", "label", "x"), **params)
-    local = B.fit_local(small_rows.select("label", "x"), params)
-    assert dist.trees[0]["splits"]["0"] == local.trees[0]["splits"]["0"]
+@pytest.mark.parametrize("first_order", [False, True])
+def test_first_boosted_tree_equals_a_search_over_all_rows(spark, small_rows, first_order):
+    params = dict(n_estimators=1, learning_rate=0.1, max_depth=1, min_samples_leaf=3, reg_alpha=0.01, reg_lambda=1.0)
+    x, y = _xy(small_rows)
+    cand = B.Candidate(params, first_order=first_order)
+    [model], _ = B.grow(small_rows.select("row_id", "label", "x"), [cand])
+    features = cand.draw_features(random.Random(42), x.shape[1])
+    alpha, lam = (0.0, 0.0) if first_order else (0.01, 1.0)
+    g, h = 0.5 - y, np.full(len(y), 0.25)
+    w, least = (np.ones(len(y)), 3) if first_order else (h, 1)
+    score = lambda at: max(abs(g[at].sum()) - alpha, 0) ** 2 / (w[at].sum() + lam)
+    best = (0, 0, 0)
+    for f in features:
+        b = np.searchsorted(model.edges[f], x[:, f], side="right")
+        for cut in range(B.BINS):
+            left = b <= cut
+            if w[left].sum() >= least and w[~left].sum() >= least:
+                best = max(best, (round((score(left) + score(~left) - score(left | ~left)) / 2, 9), -f, -cut))
+    assert model.trees[0]["splits"] == {"0": (-best[1], -best[2])}
+    left = np.searchsorted(model.edges[-best[1]], x[:, -best[1]], side="right") <= -best[2]
+    for leaf, at in (("1", left), ("2", ~left)):
+        value = -np.sign(g[at].sum()) * max(abs(g[at].sum()) - alpha, 0) / (h[at].sum() + lam) * 0.1
+        assert model.trees[0]["leaves"][leaf] == pytest.approx(value)
+
+
+@pytest.mark.parametrize("family", ["GradientBoosting", "XGBoost"])
+def test_candidates_grown_together_equal_single_fits(spark, small_rows, family):
+    """Each fold's model is the one that a fit on the other folds gives, however the rows are parted."""
+    rows = T.cut_lineage(T.stratified_folds(small_rows, 2, 7))
+    trials = [dict(n_estimators=n, learning_rate=0.1, max_depth=n, subsample=0.8) for n in (1, 3)]
+    first_order = family == "GradientBoosting"
+    together, _ = B.grow(rows, [B.Candidate(p, held, first_order) for p in trials for held in (0, 1)])
+    one = T.fit_family(family, rows.where("fold <> 1").repartition(5), trials[1])
+    assert (one.detail.edges, one.detail.trees) == (together[3].edges, together[3].trees)
+    right = [T.accuracy(T.fit_family(family, rows.where(f"fold <> {f}"), trials[1]).score(rows.where(f"fold = {f}"))) for f in (0, 1)]
+    assert T.cross_validate(family, rows, trials, 2)[1] == pytest.approx(sum(right) / 2)
+
+
+def test_a_fold_may_leave_no_rows_to_fit(spark, small_rows):
+    rows = small_rows.limit(4).withColumn("fold", T.F.lit(0))
+    for first_order in (False, True):
+        [model], _ = B.grow(rows, [B.Candidate(dict(n_estimators=1), 0, first_order)])
+        assert model.trees == [{"splits": {}, "leaves": {"0": 0.0}}]
 
 
 def test_tune_classifier_laws(spark, small_rows):
@@ -213,10 +251,10 @@ def test_single_fits_beat_the_auc_floor_on_the_default_task(spark, sf001, job, f
     assert roc_auc(scored, "probability").collect()[0]["auc"] >= floor
 
 
-def test_single_task_gradient_boosting_is_deterministic(spark, small_rows):
+def test_gradient_boosting_is_deterministic(spark, small_rows):
     params = dict(n_estimators=8, learning_rate=0.1, max_depth=3, min_samples_split=4, min_samples_leaf=2,
                   subsample=0.7, max_features="log2")
-    runs = [T.fit_family("GradientBoosting", small_rows, params, small=True).score(small_rows)
+    runs = [T.fit_family("GradientBoosting", small_rows, params).score(small_rows)
             .select("row_id", "probability", "prediction").collect() for _ in range(2)]
     assert sorted(map(tuple, runs[0])) == sorted(map(tuple, runs[1]))
     assert all(0 <= r["probability"] <= 1 for r in runs[0])
