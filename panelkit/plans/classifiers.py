@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.classification import LinearSVC
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.vectors import as_doubles
-from panelkit.operators import boosting as B
 from panelkit.operators import labels as L
 from panelkit.operators import models as Mo
 from panelkit.operators import neighbors as N
@@ -70,8 +70,8 @@ def task_rows(spark: SparkSession, data_dir: str, evkey: str | None = None) -> D
 
 def train_test(spark: SparkSession, data_dir: str, evkey: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Prepared train and test rows of the seeded 70/15/15 split."""
-    split = cut_lineage(split_train_val_test(model_rows(task_rows(spark, data_dir, evkey))))
-    return T.prepare(split.where(F.col("split") == "train")), T.prepare(split.where(F.col("split") == "test"))
+    split = T.prepare(split_train_val_test(model_rows(task_rows(spark, data_dir, evkey))))
+    return split.where(F.col("split") == "train").drop("split"), split.where(F.col("split") == "test").drop("split")
 
 
 def _scored(model: Mo.Scorer, test: DataFrame) -> DataFrame:
@@ -88,20 +88,19 @@ def fit_logistic_regression(spark: SparkSession, data_dir: str, evkey: str | Non
 def fit_random_forest(spark: SparkSession, data_dir: str, evkey: str | None = None) -> DataFrame:
     """A random forest fitted on the train split, scoring the test split."""
     train, test = train_test(spark, data_dir, evkey)
-    return _scored(Mo.fit_random_forest(train, **FOREST_PARAMS), test)
+    return _scored(Mo.fit_trees("RandomForest", train, FOREST_PARAMS), test)
 
 
 def fit_gradient_boosting(spark: SparkSession, data_dir: str, evkey: str | None = None) -> DataFrame:
     """Log-loss gradient-boosted trees fitted on the train split, scoring the test split."""
     train, test = train_test(spark, data_dir, evkey)
-    return _scored(Mo.fit_gradient_boosting(train, **BOOSTING_PARAMS), test)
+    return _scored(Mo.fit_trees("GradientBoosting", train, BOOSTING_PARAMS), test)
 
 
 def fit_regularized_boosting(spark: SparkSession, data_dir: str, evkey: str | None = None) -> DataFrame:
     """Second-order boosting with L1/L2 leaf penalties, scoring the test split."""
     train, test = train_test(spark, data_dir, evkey)
-    model = B.fit_regularized_boosting(train.select("row_id", "label", "x"), **REGULARIZED_PARAMS)
-    return B.score_boosted(model, test.select("rid", "label", "x")).select("rid", "label", "probability", "prediction")
+    return _scored(Mo.fit_trees("XGBoost", train, REGULARIZED_PARAMS), test)
 
 
 # ---------------------------------------------------------------- nearest neighbours
@@ -179,13 +178,24 @@ def tune_and_report(spark: SparkSession, data_dir: str, evkey: str | None = None
     return T.tune_and_report(train, test, family, Mo.param_space(family), folds, trials, seed)
 
 
+def tune_supplied_classifier(spark: SparkSession, data_dir: str, evkey: str | None = None, supplied: Mo.Supplied | None = None,
+                             trials: int = 10, folds: int = 3, seed: int = 42) -> DataFrame:
+    """Tune a classifier of the caller's with its own search space and report its test metrics.
+
+    Without one, a linear support vector machine shows how it is done.
+    """
+    supplied = supplied or Mo.Supplied(LinearSVC(), {"regParam": ("float", 1e-3, 1.0), "maxIter": ("int", 10, 100), "standardization": ("cat", [True, False])})
+    train, test = train_test(spark, data_dir, evkey)
+    return T.tune_and_report(train, test, supplied, None, folds, trials, seed)
+
+
 def _selected(train: DataFrame, test: DataFrame, k: int = 10) -> tuple[DataFrame, DataFrame]:
     """Keep the k best ANOVA features of the train rows, in both splits."""
     scores = S.anova_f_scores(train.withColumn("evkey", F.lit("task")).withColumnRenamed("x", "xs"), column="xs")
     indices = S.selected_indices(S.select_k_best(scores, k))
 
     def project(df: DataFrame) -> DataFrame:
-        return T.prepare(S.project_features(df.drop("features", "row_id"), indices, "x", "x"))
+        return T.prepare(S.project_features(df, indices, "x", "x"))
 
     return project(train), project(test)
 
@@ -219,10 +229,7 @@ def compare_classifiers_all_tasks(spark: SparkSession, data_dir: str, out_dir: s
     def one(task: str) -> DataFrame:
         task_dir = f"{out}/evkey2={task}"
         if path_exists(spark, f"{out}/best/evkey2={task}/_SUCCESS"):
-            parts = [spark.read.schema(T.REPORT_SCHEMA).option("header", "true").csv(f"{task_dir}/{f}") for f in FAMILIES]
-            report = parts[0]
-            for p in parts[1:]:
-                report = report.unionByName(p)
+            report = spark.read.schema(T.REPORT_SCHEMA).option("header", "true").csv([f"{task_dir}/{f}" for f in FAMILIES])
         else:
             report, _ = compare_task(spark, data_dir, task_dir, task)
             best_classifier(report).coalesce(1).write.mode("overwrite").option("header", "true").csv(f"{out}/best/evkey2={task}")

@@ -181,7 +181,7 @@ def split_train_val_test(spark: SparkSession, data_dir: str, evkey: str | None =
 
 
 STRATIFIED_FOLDS_SQL = f"""SELECT rid, label, computed_at,
-  CAST((row_number() OVER (PARTITION BY label ORDER BY {_hash_order()}) - 1) % 3 AS INTEGER) AS fold
+  CAST(ntile(3) OVER (PARTITION BY label ORDER BY {_hash_order()}) - 1 AS INTEGER) AS fold
 FROM ({JOINED_SQL})"""
 
 

@@ -8,15 +8,21 @@ local folder, which is only acceptable in local mode.
 from __future__ import annotations
 
 import os
+import pickle
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import Any
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 # Largest row count of a table we accept to broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Bytes of rows that may go whole to every task.
+SHARED_BYTES = 64 << 20
 
 
 def build_session(app_name: str = "panelkit", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
@@ -94,6 +100,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def in_tasks(spark: SparkSession, shared: Any, items: list, work: Callable[[Any, Any], Any]) -> list:
+    """``work(shared, item)`` for every item, each in a task of its own; ``shared`` goes to all of them."""
+    ship_package(spark)
+    content = spark.sparkContext.broadcast(shared)
+
+    def run(frames):
+        for frame in frames:
+            for place, item in frame.itertuples(index=False):
+                yield pd.DataFrame({"place": [place], "result": [pickle.dumps(work(content.value, pickle.loads(item)))]})
+
+    rows = spark.createDataFrame([(i, pickle.dumps(item)) for i, item in enumerate(items)], "place int, item binary")
+    found = rows.repartitionByRange(len(items), "place").mapInPandas(run, "place int, result binary").collect()
+    return [pickle.loads(r["result"]) for r in sorted(found)]
+
+
 _SHIPPED: set[int] = set()
 
 

@@ -191,6 +191,15 @@ def test_split_sizes(spark, n, sizes):
     assert sorted(map(tuple, again.select("rid", "split").collect())) == sorted(map(tuple, P.split_train_val_test(df).select("rid", "split").collect()))
 
 
+def test_copies_may_stand_on_both_sides_of_a_border(spark):
+    """Made-up rows that are all the same but for two others."""
+    df = spark.createDataFrame([(7, 1, T0)] * 18 + [(1, 1, T0), (2, 0, T0)], "rid bigint, label int, computed_at timestamp")
+    got = {r["split"]: r["count"] for r in P.split_train_val_test(df).groupBy("split").count().collect()}
+    assert got == {"train": 14, "validation": 3, "test": 3}
+    folds = sorted((r["label"], r["fold"], r["count"]) for r in P.stratified_folds(df).groupBy("label", "fold").count().collect())
+    assert folds == [(0, 0, 1), (1, 0, 7), (1, 1, 6), (1, 2, 6)]
+
+
 def test_folds_balanced_within_label(spark):
     df = spark.createDataFrame([(i, int(i % 3 == 0), T0) for i in range(101)], "rid bigint, label int, computed_at timestamp")
     counts = P.stratified_folds(df).groupBy("label", "fold").count().collect()

@@ -8,9 +8,10 @@ import pytest
 
 from oracle import duck
 from panelkit.functions.vectors import as_doubles
-from panelkit.operators import boosting as B
+from panelkit.operators import logistic
 from panelkit.operators import models as Mo
 from panelkit.operators import neighbors as N
+from panelkit.operators import trees
 from panelkit.operators import tuning as T
 from panelkit.plans import answer_reports, classifiers, model_inputs
 
@@ -143,63 +144,132 @@ def test_tree_fits_are_deterministic_and_calibrated(spark, small_rows, family):
 
 
 def test_boosting_lowers_training_loss_and_alpha_zeroes_leaves(spark, small_rows):
-    x, y = _xy(small_rows)
-    rows = small_rows.select("row_id", "label", "x")
-    model = B.fit_regularized_boosting(rows, n_estimators=3, learning_rate=0.3, max_depth=2)
-    scored = B.score_boosted(model, small_rows.select("rid", "label", "x")).toPandas()
-    p = scored["probability"].to_numpy()
-    yy = scored["label"].to_numpy()
-    loss = -np.mean(yy * np.log(p) + (1 - yy) * np.log(1 - p))
-    assert loss < np.log(2)
-    heavy = B.fit_regularized_boosting(rows, n_estimators=1, max_depth=1, reg_alpha=1e6)
-    assert all(v == 0 for t in heavy.trees for v in t["leaves"].values())
-
-
-@pytest.mark.parametrize("first_order", [False, True])
-def test_first_boosted_tree_equals_a_search_over_all_rows(spark, small_rows, first_order):
+    model = Mo.fit_trees("XGBoost", small_rows, dict(n_estimators=3, learning_rate=0.3, max_depth=2))
+    scored = model.score(small_rows).toPandas()
+    p, y = scored["probability"].to_numpy(), scored["label"].to_numpy()
+    assert -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p)) < np.log(2)
+    heavy = Mo.fit_trees("XGBoost", small_rows, dict(n_estimators=1, max_depth=1, reg_alpha=1e6))
+    assert all(v == 0 for t in heavy.detail.trees for v in t["leaves"].values())
+
+
+KINDS = {"first order": dict(first_order=True), "second order": {}, "forest": dict(forest=True)}
+
+
+@pytest.mark.parametrize("kind", KINDS)
+def test_first_tree_equals_a_search_over_all_rows(spark, small_rows, kind):
     params = dict(n_estimators=1, learning_rate=0.1, max_depth=1, min_samples_leaf=3, reg_alpha=0.01, reg_lambda=1.0)
-    x, y = _xy(small_rows)
-    cand = B.Candidate(params, first_order=first_order)
-    [model], _ = B.grow(small_rows.select("row_id", "label", "x"), [cand])
-    features = cand.draw_features(random.Random(42), x.shape[1])
-    alpha, lam = (0.0, 0.0) if first_order else (0.01, 1.0)
-    g, h = 0.5 - y, np.full(len(y), 0.25)
-    w, least = (np.ones(len(y)), 3) if first_order else (h, 1)
+    rows = small_rows.select("row_id", "label", "x").toPandas()
+    x, y = np.vstack(rows["x"]), rows["label"].to_numpy(np.float64)
+    cand = trees.Candidate(params, **KINDS[kind])
+    [model], _ = trees.grow(small_rows, [cand])
+    forest = kind == "forest"
+    features = cand.draw_features(random.Random("42:0" if forest else 42), x.shape[1])
+    alpha, lam = (0.01, 1.0) if kind == "second order" else (0.0, 0.0)
+    times = cand.rows(0, 42, rows["row_id"].to_numpy(), np.zeros(len(y)), y, np.zeros(len(y)))[0]
+    assert forest == (times.max() > 1) and abs(times.sum() - len(y)) <= (0.2 * len(y) if forest else 0)
+    g, h = (y if forest else 0.5 - y) * times, np.full(len(y), 0.25)
+    w, least = (h, 1) if kind == "second order" else (times, 3)
     score = lambda at: max(abs(g[at].sum()) - alpha, 0) ** 2 / (w[at].sum() + lam)
     best = (0, 0, 0)
     for f in features:
         b = np.searchsorted(model.edges[f], x[:, f], side="right")
-        for cut in range(B.BINS):
+        for cut in range(trees.BINS):
             left = b <= cut
             if w[left].sum() >= least and w[~left].sum() >= least:
                 best = max(best, (round((score(left) + score(~left) - score(left | ~left)) / 2, 9), -f, -cut))
     assert model.trees[0]["splits"] == {"0": (-best[1], -best[2])}
     left = np.searchsorted(model.edges[-best[1]], x[:, -best[1]], side="right") <= -best[2]
     for leaf, at in (("1", left), ("2", ~left)):
-        value = -np.sign(g[at].sum()) * max(abs(g[at].sum()) - alpha, 0) / (h[at].sum() + lam) * 0.1
+        total = g[at].sum()
+        value = total / times[at].sum() if forest else -np.sign(total) * max(abs(total) - alpha, 0) / (h[at].sum() + lam) * 0.1
         assert model.trees[0]["leaves"][leaf] == pytest.approx(value)
 
 
-@pytest.mark.parametrize("family", ["GradientBoosting", "XGBoost"])
+@pytest.mark.parametrize("family", Mo.TREE_FAMILIES)
 def test_candidates_grown_together_equal_single_fits(spark, small_rows, family):
     """Each fold's model is the one that a fit on the other folds gives, however the rows are parted."""
     rows = T.cut_lineage(T.stratified_folds(small_rows, 2, 7))
     trials = [dict(n_estimators=n, learning_rate=0.1, max_depth=n, subsample=0.8) for n in (1, 3)]
-    first_order = family == "GradientBoosting"
-    together, _ = B.grow(rows, [B.Candidate(p, held, first_order) for p in trials for held in (0, 1)])
+    together, _ = trees.grow(rows, [trees.Candidate(p, held, **Mo.TREE_FAMILIES[family]) for p in trials for held in (0, 1)])
     one = T.fit_family(family, rows.where("fold <> 1").repartition(5), trials[1])
     assert (one.detail.edges, one.detail.trees) == (together[3].edges, together[3].trees)
     right = [T.accuracy(T.fit_family(family, rows.where(f"fold <> {f}"), trials[1]).score(rows.where(f"fold = {f}"))) for f in (0, 1)]
     assert T.cross_validate(family, rows, trials, 2)[1] == pytest.approx(sum(right) / 2)
 
 
+def test_trees_are_the_same_when_rows_stay_in_place(spark, small_rows, monkeypatch):
+    """Many rows give one job per tree level; small chunks make several histograms of a level."""
+    rows = T.cut_lineage(T.stratified_folds(small_rows, 2, 7))
+    params = dict(n_estimators=4, max_depth=3, subsample=0.7, colsample_bytree=0.5)
+    candidates = [trees.Candidate(params, held, **kind) for kind in KINDS.values() for held in (0, 1)]
+    models, shares = trees.grow(rows, candidates)
+    monkeypatch.setattr(trees, "SHARED_BYTES", 0)
+    monkeypatch.setattr(trees, "CHUNK_BYTES", 1)
+    monkeypatch.setattr(trees, "HELD_CHUNKS", 3)
+    again, same = trees.grow(rows.repartition(5), candidates)
+    assert [m.trees for m in again] == [m.trees for m in models]
+    assert same.tolist() == shares.tolist() and min(same) > 0.5
+
+
+def test_trees_grow_deeper_than_thirty_levels():
+    """Made-up rows 0, 1, 2, ... of which every split can only take the first."""
+    cand = trees.Candidate(dict(max_depth=50), forest=True)
+    matrix, label = np.arange(60, dtype=np.uint8)[:, None], np.ones(60)
+    growing, node = trees.Growing(cand, 0, random.Random(0), 1), np.zeros(60, np.int64)
+    for level in range(50):
+        n = 60.0 - level
+        node = trees._move(matrix, node, growing.split(np.array([[n, n, n, 1.0, 0, level, 1, 1, 1]])))
+    assert len(growing.nodes) == 0 and len(growing.tree["leaves"]) == 51
+    assert max((int(n) + 1).bit_length() - 1 for n in growing.tree["leaves"]) == 50
+    assert len(set(trees._descend(matrix, growing.tree))) == 51 and (trees._tree_values(matrix, growing.tree) == label).all()
+
+
 def test_a_fold_may_leave_no_rows_to_fit(spark, small_rows):
     rows = small_rows.limit(4).withColumn("fold", T.F.lit(0))
-    for first_order in (False, True):
-        [model], _ = B.grow(rows, [B.Candidate(dict(n_estimators=1), 0, first_order)])
+    for kind in KINDS.values():
+        [model], _ = trees.grow(rows, [trees.Candidate(dict(n_estimators=1), 0, **kind)])
         assert model.trees == [{"splits": {}, "leaves": {"0": 0.0}}]
 
 
+@pytest.mark.parametrize("job", ["fit_random_forest", "fit_gradient_boosting", "fit_regularized_boosting"])
+def test_fits_from_the_raw_tables_repeat(spark, sf001, job):
+    """Neither another layout of the tables' rows nor another number of partitions changes a probability."""
+    first = sorted(map(tuple, getattr(classifiers, job)(spark, sf001).collect()))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        assert sorted(map(tuple, getattr(classifiers, job)(spark, sf001).collect())) == first
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+@pytest.mark.parametrize("penalty", ["l1", "l2"])
+def test_logistic_fits_are_the_same_when_rows_stay_in_place(spark, small_rows, monkeypatch, penalty):
+    rows = T.stratified_folds(small_rows.withColumn("x", T.F.slice("x", 1, 8)), 2, 7)
+    fits = [logistic.Fit(c, penalty, held, exact=True) for c in (0.01, 1.0) for held in (-1, 0, 1)]
+    here = logistic.fit_all(rows, fits)
+    monkeypatch.setattr(logistic, "SHARED_BYTES", 0)
+    for a, b in zip(here, logistic.fit_all(rows.repartition(5), fits)):
+        assert np.allclose(a, b, rtol=1e-3, atol=1e-4)
+    shares = logistic.held_out_accuracy(rows, fits, here)
+    model = Mo.fit_logistic_regression(rows.where("fold <> 1"), C=1.0, penalty=penalty)
+    assert shares[5] == pytest.approx(T.accuracy(model.score(rows.where("fold = 1"))))
+
+
+def test_a_supplied_classifier_is_tuned_like_a_built_in_one(spark, sf0001):
+    from pyspark.ml.classification import NaiveBayes
+
+    train, test = classifiers.train_test(spark, sf0001)
+    space = {"smoothing": ("float", 0.5, 2.0), "modelType": ("cat", ["gaussian"])}
+    runs = [sorted(map(tuple, T.tune_and_report(train.repartition(n), test, Mo.Supplied(NaiveBayes(), space), None, 3, 2).collect())) for n in (2, 5)]
+    assert runs[0] == runs[1]
+    report = {(s, m): v for s, m, v in runs[0]}
+    assert report["macro avg", "support"] == test.count() and all(0 <= v <= 1 for (_, m), v in report.items() if m != "support")
+    model, table = T.tune_classifier(train, Mo.Supplied(NaiveBayes(), space), None, 2)
+    assert sum(r["chosen"] for r in table.collect()) == 1
+    assert {r["prediction"] for r in model.score(test).collect()} <= {0, 1}
+
+
 def test_tune_classifier_laws(spark, small_rows):
     model, table = T.tune_classifier(small_rows, "KNeighbors", trials=10, folds=3, seed=42)
     rows = table.orderBy("trial").collect()
