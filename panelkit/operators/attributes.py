@@ -16,9 +16,10 @@ Plan shape, chosen for very large record sets and a fixed-size taxonomy:
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.keys import attribute_column_name, is_header_row, split_keys
@@ -28,9 +29,6 @@ SINGLE_SELECT = "Single Select"
 MULTI_SELECT = "Multi Select"
 LINE_KEY = ["delivery_id", "line_no"]
 
-# Spark's own ceiling on pivot width; wider taxonomies should use the long forms.
-MAX_WIDE_COLUMNS = 10_000
-
 
 def drop_header_rows(records: DataFrame) -> DataFrame:
     """Every row except header lines read as data (ID exactly ``'ID'``)."""
@@ -170,9 +168,6 @@ def collect_catalog(taxonomy: DataFrame, records: DataFrame) -> Catalog:
     lists: dict[str, set[str]] = {"single_select": set(), "multi_select": set(), "all_attributes": set()}
     for r in rows:
         lists[r["output"]].add(r["column_name"])
-    for name, values in lists.items():
-        if len(values) > MAX_WIDE_COLUMNS:
-            raise ValueError(f"{name} would have {len(values)} columns; use the long forms instead")
     return Catalog(*(sorted(lists[k]) for k in ("single_select", "multi_select", "all_attributes")))
 
 
@@ -209,28 +204,6 @@ def dense_from_sparse(sparse: str, size: int) -> "F.Column":
     return F.concat(F.flatten(F.concat(blocks, F.array(F.array().cast("array<bigint>")))), tail)
 
 
-def _dense_counts(records: DataFrame, taxonomy: DataFrame, names: list[str], binary: bool) -> DataFrame:
-    """Per non-null ID with any occurrence: ``counts``, an array aligned with ``names``.
-
-    Occurrences are counted per (ID, column) with map-side partial aggregation,
-    then gathered per ID (at most one entry per column, so a hot ID stays
-    bounded by the taxonomy) and expanded to the dense row.
-    """
-    spark = records.sparkSession
-    occ = occurrences(records, taxonomy).where(F.col("ID").isNotNull()).select("ID", "attribute_column")
-    if not names:
-        return occ.select("ID").distinct().withColumn("counts", F.array().cast("array<bigint>"))
-    index = _names_frame(spark, names, "attribute_column")
-    tagged = occ.join(F.broadcast(index), "attribute_column", "left").select("ID", "idx")
-    counted = tagged.groupBy("ID", "idx").agg(F.count(F.lit(1)).alias("n"))
-    entry = F.when(F.col("idx").isNotNull(), F.struct(F.col("idx").cast("int").alias("idx"), F.col("n").alias("n")))
-    sparse = counted.groupBy("ID").agg(F.array_sort(F.collect_list(entry)).alias("sparse"))
-    dense = sparse.select("ID", dense_from_sparse("sparse", len(names)).alias("counts"))
-    if binary:
-        dense = dense.select("ID", F.transform("counts", lambda c: F.least(c, F.lit(1)).cast("bigint")).alias("counts"))
-    return dense
-
-
 def _count_cells(records: DataFrame, taxonomy: DataFrame, names: list[str], binary: bool) -> DataFrame:
     """Cells ``(ID, column_name, answer_count)`` for every ID with any occurrence x ``names``.
 
@@ -326,21 +299,64 @@ def line_single_select_answers(records: DataFrame, taxonomy: DataFrame) -> DataF
     )
 
 
-def _single_select_lines(records: DataFrame, taxonomy: DataFrame, attributes: list[str]) -> DataFrame:
-    """Record lines with ``answers``, a map from attribute index to chosen key."""
-    spark = records.sparkSession
-    lines = record_lines(records)
-    index = _names_frame(spark, attributes, "AttributeKey")
-    lookup = single_select_lookup(taxonomy).join(F.broadcast(index), "AttributeKey").select("survey_value_key", "idx")
-    picks = (
-        lines.select(*LINE_KEY, F.posexplode(split_keys("ATTRIBUTES")).alias("pos", "survey_value_key"))
-        .join(broadcast_if_bounded(lookup), "survey_value_key")
-        .groupBy(*LINE_KEY, "idx")
-        .agg(F.min_by("survey_value_key", "pos").alias("value"))
-        .groupBy(*LINE_KEY)
-        .agg(F.map_from_entries(F.collect_list(F.struct("idx", "value"))).alias("answers"))
-    )
-    return lines.join(picks, LINE_KEY, "left")
+@dataclass(frozen=True)
+class AnswerIndex:
+    """The taxonomy as numbers, for looking keys up inside a row (collected, taxonomy-bounded).
+
+    ``table`` spreads the keys over small buckets by their hash, since Spark searches a map from
+    end to end. It is a constant of the plan, so records are neither joined nor shuffled.
+    """
+
+    columns: list[str]
+    multi_select: frozenset[int]
+    attributes: list[str]
+    table: Column
+    buckets: int
+
+    def entry(self, key: Column) -> Column:
+        """``columns`` (numbers, one for each taxonomy row) and ``attribute`` (if single-select) of a key, or null."""
+        bucket = F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+        return F.try_element_at(F.get(self.table, bucket), key)
+
+
+def answer_index(taxonomy: DataFrame) -> AnswerIndex:
+    usable = usable_taxonomy(taxonomy)
+    buckets = 2 * usable.count() + 1
+    rows = usable.withColumn("bucket", F.pmod(F.xxhash64("survey_value_key"), F.lit(buckets))).collect()
+    columns = sorted({r["attribute_column"] for r in rows})
+    single = {}
+    for r in rows:
+        if r["attribute_type"] == SINGLE_SELECT:
+            single[r["survey_value_key"]] = max(r["AttributeKey"], single.get(r["survey_value_key"], ""), key=str.encode)
+    attributes = sorted(set(single.values()))
+    number, attribute = {c: i for i, c in enumerate(columns)}, {a: i for i, a in enumerate(attributes)}
+    table: list[dict] = [{} for _ in range(buckets)]
+    for r in rows:
+        key = r["survey_value_key"]
+        entry = table[r["bucket"]].setdefault(key, {"columns": [], "attribute": attribute.get(single.get(key))})
+        entry["columns"].append(number[r["attribute_column"]])
+    multi = frozenset(number[r["attribute_column"]] for r in rows if r["attribute_type"] == MULTI_SELECT)
+    constant = F.from_json(F.lit(json.dumps(table)), "array<map<string,struct<columns:array<int>,attribute:int>>>")
+    return AnswerIndex(columns, multi, attributes, constant, buckets)
+
+
+def parse_answers(records: DataFrame, index: AnswerIndex) -> DataFrame:
+    """Non-header ``records`` with all that the attribute tables need to know of their keys.
+
+    ``hits`` are the numbers of the columns that the keys count for, repeats included;
+    ``answers`` maps a single-select attribute's number to the chosen key, the first in the list.
+    """
+    entries = F.transform(split_keys("ATTRIBUTES"), lambda k, i: F.struct(index.entry(k).alias("entry"), i.alias("place"), k.alias("key")))
+    known = F.coalesce(F.filter(entries, lambda e: e["entry"].isNotNull()), F.array())
+
+    def first_of_each(found: Column) -> Column:
+        chosen = F.filter(found, lambda e, i: (i == 0) | (F.get(found, i - 1)["attribute"] != e["attribute"]))
+        return F.map_from_entries(F.transform(chosen, lambda e: F.struct(e["attribute"], e["key"])))
+
+    parsed = drop_header_rows(records).withColumn("known", known)
+    single = F.transform(F.filter("known", lambda e: e["entry"]["attribute"].isNotNull()), lambda e: F.struct(e["entry"]["attribute"].alias("attribute"), e["place"].alias("place"), e["key"].alias("key")))
+    answers = F.element_at(F.transform(F.array(F.array_sort(single)), first_of_each), 1)
+    return parsed.withColumn("hits", F.flatten(F.transform("known", lambda e: e["entry"]["columns"]))).withColumn("answers", answers).drop("known")
 
 
 def single_select_cells(records: DataFrame, taxonomy: DataFrame, attributes: list[str] | None = None) -> DataFrame:
@@ -349,17 +365,14 @@ def single_select_cells(records: DataFrame, taxonomy: DataFrame, attributes: lis
     Copies of a line stay separate rows; null IDs are kept.
     """
     attributes = collect_catalog(taxonomy, records).single_select if attributes is None else attributes
-    lines = _single_select_lines(records, taxonomy, attributes)
-    attr_arr = F.array(*[F.lit(a) for a in attributes]) if attributes else F.array().cast("array<string>")
-    copies = lines.select(
-        "ID", *LINE_KEY, "answered_at", "received_at", "answers", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    )
-    cells = copies.select(
-        "ID", *LINE_KEY, "answered_at", "received_at", "answers", F.posexplode(attr_arr).alias("idx", "AttributeKey")
-    )
+    index = answer_index(taxonomy)
+    numbers = {a: i for i, a in enumerate(index.attributes)}
+    wanted = F.array(*[F.struct(F.lit(a).alias("name"), F.lit(numbers.get(a, -1)).alias("number")) for a in attributes])
+    wanted = wanted.cast("array<struct<name:string,number:int>>")
+    cells = parse_answers(records, index).select("ID", *LINE_KEY, "answered_at", "received_at", "answers", F.explode(wanted).alias("wanted"))
     return cells.select(
-        "ID", *LINE_KEY, "answered_at", "received_at", "AttributeKey",
-        F.try_element_at("answers", F.col("idx")).alias("value"),
+        "ID", *LINE_KEY, "answered_at", "received_at", F.col("wanted.name").alias("AttributeKey"),
+        F.try_element_at("answers", F.col("wanted.number")).alias("value"),
     )
 
 
@@ -381,22 +394,32 @@ def dedupe_column_names(names: list[str], reserved: list[str]) -> list[str]:
     return out
 
 
-def single_select_wide(records: DataFrame, taxonomy: DataFrame, attributes: list[str]) -> DataFrame:
-    """The wide single-select table: record columns plus one string per attribute."""
-    lines = _single_select_lines(records, taxonomy, attributes)
-    base = ["ID", *LINE_KEY, "answered_at", "received_at"]
-    out_names = dedupe_column_names(attributes, base)
-    replicated = lines.select(*base, "answers", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
-    return replicated.select(
-        *base, *[F.try_element_at("answers", F.lit(i)).alias(n) for i, n in enumerate(out_names)]
-    )
+def single_select_wide(parsed: DataFrame, index: AnswerIndex, attributes: list[int]) -> DataFrame:
+    """The wide single-select table of :func:`parse_answers`: record columns plus one string per attribute."""
+    base = [c for c in parsed.columns if c not in ("ATTRIBUTES", "hits", "answers")]
+    names = dedupe_column_names([index.attributes[i] for i in attributes], base)
+    return parsed.select(*[F.col(f"`{c}`") for c in base], *[F.try_element_at("answers", F.lit(i)).alias(n) for i, n in zip(attributes, names)])
 
 
-def count_wide(records: DataFrame, taxonomy: DataFrame, names: list[str], binary: bool = False) -> DataFrame:
-    """A wide count table: ID plus one bigint column per name."""
-    out_names = dedupe_column_names(names, ["ID"])
-    per_id = _dense_counts(records, taxonomy, names, binary)
-    return per_id.select("ID", *[F.col("counts")[i].alias(n) for i, n in enumerate(out_names)])
+def counts_per_id(parsed: DataFrame) -> DataFrame:
+    """Per non-null ID with any known answer: ``counts``, a sorted ``array<struct<idx, n>>`` over column numbers.
+
+    Occurrences are counted per (ID, column) with map-side partial aggregation first, so a hot
+    ID reaches the second step as at most one row per column.
+    """
+    hits = parsed.where(F.col("ID").isNotNull()).select("ID", F.explode("hits").alias("idx"))
+    counted = hits.groupBy("ID", "idx").agg(F.count(F.lit(1)).alias("n"))
+    return counted.groupBy("ID").agg(F.array_sort(F.collect_list(F.struct("idx", "n"))).alias("counts"))
+
+
+def count_wide(counts: DataFrame, index: AnswerIndex, columns: list[int], binary: bool = False) -> DataFrame:
+    """A wide count table of :func:`counts_per_id`: ID plus one bigint column for each of ``columns``."""
+    names = dedupe_column_names([index.columns[i] for i in columns], ["ID"])
+    place = {c: i for i, c in enumerate(columns)}
+    places = F.array(*[F.lit(place.get(i, -1)) for i in range(len(index.columns))]).cast("array<int>")
+    own = F.transform("counts", lambda e: F.struct(F.element_at(places, e["idx"] + 1).alias("idx"), (F.least(e["n"], F.lit(1)) if binary else e["n"]).cast("bigint").alias("n")))
+    dense = counts.select("ID", F.filter(own, lambda e: e["idx"] >= 0).alias("own")).select("ID", dense_from_sparse("own", len(columns)).alias("cells"))
+    return dense.select("ID", *[F.col("cells")[i].alias(n) for i, n in enumerate(names)])
 
 
 def align_columns(wide: DataFrame, columns: list[str]) -> DataFrame:

@@ -217,31 +217,41 @@ SELECT 'all_attributes', (SELECT n FROM n_ids), CAST(1 + (SELECT count(DISTINCT
 def build_tables(records: DataFrame, taxonomy: DataFrame, out_dir: str, binary: bool = False) -> DataFrame:
     """Write ``<out_dir>/single_select``, ``multi_select`` and ``all_attributes``.
 
-    One catalog job (bounded by the taxonomy) fixes the columns. The
-    all-attributes table is written first and the multi-select table is
-    projected from what was written, since its rows are the same IDs and its
-    columns a subset. Returns one row per table: name, rows and columns written.
+    ``records`` need only ``ID`` and ``ATTRIBUTES``; other columns stay in the single-select table.
+    They are parsed once, into a stored table from which all three tables are projected. Returns one row per
+    table: name, rows and columns written, and the cells outside ID that are neither null nor 0.
     """
     spark = records.sparkSession
-    catalog = A.collect_catalog(taxonomy, records)
-    single = A.single_select_wide(records, taxonomy, catalog.single_select)
-    sinks.write_parquet(single, f"{out_dir}/single_select")
-
-    every = A.count_wide(records, taxonomy, catalog.all_attributes, binary=binary)
-    sinks.write_parquet(every, f"{out_dir}/all_attributes")
-    written_all = spark.read.parquet(f"{out_dir}/all_attributes")
-    out_names = dict(zip(catalog.all_attributes, A.dedupe_column_names(catalog.all_attributes, ["ID"])))
-    multi = written_all.select("ID", *[F.col(f"`{out_names[n]}`") for n in catalog.multi_select])
-    sinks.write_parquet(multi, f"{out_dir}/multi_select")
-
+    index = A.answer_index(taxonomy)
+    folder = scratch_path(spark, "parsed_answers")
+    sinks.write_parquet(A.parse_answers(records, index), f"{folder}/rows")
+    parsed = spark.read.parquet(f"{folder}/rows")
+    sinks.write_parquet(A.counts_per_id(parsed), f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+
+    seen = lambda numbers: sorted(r[0] for r in parsed.select(F.explode(numbers)).distinct().collect())
+    attributes, columns = seen(F.map_keys("answers")), seen(F.array_distinct("hits"))
+    sinks.write_parquet(A.single_select_wide(parsed, index, attributes), f"{out_dir}/single_select")
+    sinks.write_parquet(A.count_wide(counts, index, columns, binary), f"{out_dir}/all_attributes")
+    written = spark.read.parquet(f"{out_dir}/all_attributes")
+    multi = [name for i, name in zip(columns, written.columns[1:]) if i in index.multi_select]
+    sinks.write_parquet(A.align_columns(written, multi), f"{out_dir}/multi_select")
+
+    is_multi = F.array(*[F.lit(i) for i in sorted(index.multi_select)]).cast("array<int>")
+    of_multi = F.filter("counts", lambda e: F.array_contains(is_multi, e["idx"]))
+    filled = {
+        "single_select": parsed.agg(F.sum(F.size("answers"))),
+        "multi_select": counts.agg(F.sum(F.size(of_multi))),
+        "all_attributes": counts.agg(F.sum(F.size("counts"))),
+    }
     rows = []
-    for name in ("single_select", "multi_select", "all_attributes"):
-        written = spark.read.parquet(f"{out_dir}/{name}")
-        rows.append((name, written.count(), len(written.columns)))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
+    for name, total in filled.items():
+        table = spark.read.parquet(f"{out_dir}/{name}")
+        rows.append((name, table.count(), len(table.columns), total.first()[0] or 0))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int, filled_cells bigint")
 
 
 def build_attribute_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole append ETL: the three attribute tables written as Parquet."""
     records, taxonomy = _inputs(spark, data_dir)
-    return build_tables(records, taxonomy, out_dir or scratch_path(spark, "attribute_tables"))
+    return build_tables(records, taxonomy, out_dir or scratch_path(spark, "attribute_tables")).drop("filled_cells")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import LinearSVC
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -182,9 +182,9 @@ def tune_supplied_classifier(spark: SparkSession, data_dir: str, evkey: str | No
                              trials: int = 10, folds: int = 3, seed: int = 42) -> DataFrame:
     """Tune a classifier of the caller's with its own search space and report its test metrics.
 
-    Without one, a linear support vector machine shows how it is done.
+    Without one, a single decision tree shows how it is done.
     """
-    supplied = supplied or Mo.Supplied(LinearSVC(), {"regParam": ("float", 1e-3, 1.0), "maxIter": ("int", 10, 100), "standardization": ("cat", [True, False])})
+    supplied = supplied or Mo.Supplied(DecisionTreeClassifier(), {"maxDepth": ("int", 1, 10), "minInstancesPerNode": ("int", 1, 10), "impurity": ("cat", ["gini", "entropy"])})
     train, test = train_test(spark, data_dir, evkey)
     return T.tune_and_report(train, test, supplied, None, folds, trials, seed)
 
@@ -232,7 +232,7 @@ def compare_classifiers_all_tasks(spark: SparkSession, data_dir: str, out_dir: s
             report = spark.read.schema(T.REPORT_SCHEMA).option("header", "true").csv([f"{task_dir}/{f}" for f in FAMILIES])
         else:
             report, _ = compare_task(spark, data_dir, task_dir, task)
-            best_classifier(report).coalesce(1).write.mode("overwrite").option("header", "true").csv(f"{out}/best/evkey2={task}")
+            sinks.write_report(best_classifier(report), f"{out}/best/evkey2={task}")
         return report.select(F.lit(task).alias("evkey"), "*")
 
     task_partitioned_labels(spark, data_dir)

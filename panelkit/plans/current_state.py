@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.operators import current as C
 from panelkit.operators.lines import parse_and_quarantine
-from panelkit.plans.answer_tables import ATTRIBUTE_LONG_COUNTS_SQL
-from panelkit.plans.sqlparts import RECORD_CTES
+from panelkit.plans.answer_tables import ATTRIBUTE_LONG_COUNTS_SQL, build_tables
+from panelkit.plans.sqlparts import RECORD_CTES, TAXONOMY_CTES
 from panelkit.session import scratch_path
 from panelkit.sources.tables import read_answer_records, read_answer_taxonomy, read_append_lines
 
@@ -38,6 +38,32 @@ def parse_append_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     return parse_and_quarantine(read_append_lines(spark, data_dir), quarantine_path=f"{out}/quarantine")
 
 
+BUILD_TABLES_FROM_APPEND_FILES_SQL = f"""WITH answer_records AS (
+  SELECT ID, ATTRIBUTES, 0 AS delivery_id, row_number() OVER () AS line_no FROM ({PARSE_APPEND_LINES_SQL})),
+{RECORD_CTES}, {TAXONOMY_CTES},
+lk AS (SELECT survey_value_key, max(AttributeKey) AS a FROM tax WHERE attribute_type = 'Single Select' GROUP BY survey_value_key),
+single AS (SELECT DISTINCT line_no, a FROM occ JOIN lk USING (survey_value_key)),
+cells AS (SELECT DISTINCT ID, attribute_column AS c FROM hit WHERE ID IS NOT NULL),
+multi AS (SELECT DISTINCT attribute_column AS c FROM hit WHERE attribute_type = 'Multi Select'),
+ids AS (SELECT count(DISTINCT ID) AS n FROM cells)
+SELECT 'single_select' AS table_name, (SELECT count(*) FROM rec) AS row_count,
+       CAST(1 + (SELECT count(DISTINCT a) FROM single) AS INTEGER) AS column_count, (SELECT count(*) FROM single) AS filled_cells
+UNION ALL SELECT 'multi_select', (SELECT n FROM ids), CAST(1 + (SELECT count(*) FROM multi) AS INTEGER),
+       (SELECT count(*) FROM cells WHERE c IN (SELECT c FROM multi))
+UNION ALL SELECT 'all_attributes', (SELECT n FROM ids), CAST(1 + (SELECT count(DISTINCT attribute_column) FROM hit) AS INTEGER),
+       (SELECT count(*) FROM cells)"""
+
+
+def build_tables_from_append_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole append ETL from delivered files: parse their lines, then write the three attribute tables.
+
+    Records have two columns, as delivered. Bad lines go to ``<out_dir>/quarantine``.
+    """
+    out = out_dir or scratch_path(spark, "tables_from_files")
+    records = parse_and_quarantine(read_append_lines(spark, data_dir), quarantine_path=f"{out}/quarantine")
+    return build_tables(records.select("ID", "ATTRIBUTES"), read_answer_taxonomy(spark, data_dir), out)
+
+
 LATEST_RECORD_PER_ID_SQL = """SELECT ID, ATTRIBUTES, delivery_id, line_no, answered_at, received_at FROM (
   SELECT *, row_number() OVER (PARTITION BY ID ORDER BY received_at DESC, delivery_id DESC, line_no DESC) AS rn
   FROM answer_records WHERE ID IS NOT NULL AND ID <> 'ID') WHERE rn = 1"""

@@ -90,25 +90,36 @@ def test_written_tables_from_gzip_csv(spark, scratch):
     raw = read_records(spark, path)
     assert raw.columns == ["ID", "ATTRIBUTES"]
     assert sorted(r["ID"] for r in raw.collect()) == sorted(["u1", "u2", "u3", "u4", "u5", "007", "u1"])
-    recs = raw.select(
-        "ID", "ATTRIBUTES", F.lit(1).cast("bigint").alias("delivery_id"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.lit(None).cast("timestamp").alias("answered_at"), F.lit(None).cast("timestamp").alias("received_at"),
-    )
     tax = read_taxonomy(spark, tax_path)
     assert tax.columns == ["survey_value_key", "AttributeKey", "attribute_type"]
     out = os.path.join(scratch, "tables")
-    counts = {r["table_name"]: (r["row_count"], r["column_count"]) for r in build_tables(recs, tax, out).collect()}
-    assert counts == {"single_select": (7, 6), "multi_select": (4, 3), "all_attributes": (4, 6)}
+    counts = {r["table_name"]: (r["row_count"], r["column_count"]) for r in build_tables(raw, tax, out).collect()}
+    assert counts == {"single_select": (7, 2), "multi_select": (4, 3), "all_attributes": (4, 6)}
+    single = spark.read.parquet(f"{out}/single_select")
+    assert sorted((r["ID"], r["AGE"] or "") for r in single.collect()) == [
+        ("007", ""), ("u1", "11"), ("u1", "12"), ("u2", ""), ("u3", "11"), ("u4", ""), ("u5", "")
+    ]
     multi = spark.read.parquet(f"{out}/multi_select")
     assert multi.columns == ["ID", "PET_21", "PET_22"]
     assert {r["ID"]: (r["PET_21"], r["PET_22"]) for r in multi.collect()} == {
         "007": (0, 1), "u1": (1, 0), "u2": (2, 1), "u3": (0, 0)
     }
-    build_tables(recs, tax, out)
+    build_tables(raw, tax, out)
     assert spark.read.parquet(f"{out}/multi_select").count() == 4
 
 
+def test_single_select_answers_need_no_shuffle(spark):
+    index = A.answer_index(taxonomy(spark, BASE_TAXONOMY))
+    plan = A.parse_answers(records(spark, BASE_RECORDS), index)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "from_json" not in plan
+
+
+def test_tables_take_over_the_columns_of_an_earlier_one(spark):
+    wide = spark.createDataFrame([("u1", 2, None)], "ID string, PET_21 bigint, pet_22 bigint")
+    aligned = A.align_columns(wide, ["PET_20", "PET_21", "PET_22"])
+    assert aligned.columns == ["ID", "PET_20", "PET_21", "PET_22"] and tuple(aligned.first()) == ("u1", 0, 2, 0)
+
+
 def test_headerless_files_drop_header_lines(spark, scratch):
     path = os.path.join(scratch, "noheader.csv")
     with open(path, "w", encoding="utf-8") as fh:

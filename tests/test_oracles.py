@@ -41,6 +41,7 @@ JOBS = [
     (answer_reports, "multi_select_cooccurrence"),
     (answer_reports, "attribute_fill_rates"),
     (current_state, "parse_append_lines"),
+    (current_state, "build_tables_from_append_files"),
     (current_state, "latest_record_per_id"),
     (current_state, "latest_single_select_answers"),
     (current_state, "incremental_attribute_counts"),
