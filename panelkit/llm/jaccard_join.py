@@ -8,8 +8,11 @@ and each band has its own cut. A document is indexed by the digests of its range
 its own band and for the next larger one. Where ranges may differ by one shingle, it is
 also indexed by every digest that is left when one shingle is deleted.
 
-Documents that share a digest, directly or through others, are candidates. Their whole
-shingle sets are then compared exactly. Equal sets are one class, represented by its
+Documents that share a digest, directly or through others, are candidates. Among many
+documents, short ranges of common shingles agree by chance and tie unrelated documents
+together. Groups too large for one task are therefore indexed again under another order of
+the universe: linked documents agree in some range of every order, others seldom do so twice.
+The whole shingle sets of what is left are then compared exactly. Equal sets are one class, represented by its
 smallest ``doc_id``; only classes are compared, and only until it is known what is
 connected, so no task holds or emits all pairs of a large group.
 
@@ -40,6 +43,8 @@ BLOCK_SHINGLES = 1 << 21
 # shingles, and how many digests a document may have at most for ranges that may differ.
 BY_CHANCE = 10_000
 MOST_DIGESTS = 64
+# Further orders of the universe at most, as long as each takes away a tenth of what is in large groups.
+MORE_ORDERS = 6
 
 
 def shingle_set(text: bytes | None, words: int, hashes: WordHashes) -> np.ndarray:
@@ -86,10 +91,12 @@ def cut(band: int, percent: int) -> tuple[np.ndarray, int, bool]:
     return starts, 0 if may_differ else spare, may_differ
 
 
-def digests(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The digests under which a set is indexed; two linked, different sets share one."""
+def digests(shingles: np.ndarray, percent: int, order: int = 0) -> np.ndarray:
+    """The digests under which a set is indexed; two linked, different sets share one in every ``order``."""
     if percent >= 100:  # only equal sets link, and they are one class anyway
         return np.zeros(0, np.uint64)
+    if order:
+        shingles = np.sort(mix(shingles + np.uint64(order)))
     tops = band_tops(percent)
     own = int(np.searchsorted(tops, len(shingles)))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(0x9E3779B97F4A7C15)), dtype=np.uint64)])
@@ -155,7 +162,7 @@ def links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return found
 
 
-def _profiles(docs: DataFrame, words: int, percent: int, indexed: bool) -> DataFrame:
+def _profiles(docs: DataFrame, words: int, percent: int, indexed: bool, order: int = 0) -> DataFrame:
     """``doc_id, n_shingles, set_digest, digests`` of every row; no digests unless ``indexed``.
 
     Digests take as much room as the texts, so they are worked out when needed, not stored.
@@ -172,7 +179,7 @@ def _profiles(docs: DataFrame, words: int, percent: int, indexed: bool) -> DataF
                 shingles = shingle_set(text.as_py(), words, hashes)
                 sizes.append(len(shingles))
                 whole.append(blake2b(shingles.tobytes(), digest_size=16).digest())
-                found.append(digests(shingles, percent) if indexed and len(shingles) else shingles[:0])
+                found.append(digests(shingles, percent, order) if indexed and len(shingles) else shingles[:0])
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
             flat = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
             columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(whole, pa.binary()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))]
@@ -183,13 +190,32 @@ def _profiles(docs: DataFrame, words: int, percent: int, indexed: bool) -> DataF
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
-    """``node, root`` of the classes that share digests, directly or through others."""
-    indexed = classes.select("node", F.explode("digests").alias("digest"))
-    least = F.min("node").over(Window.partitionBy("digest"))
+    """``node, root`` of the classes of one ``group`` that share digests, directly or through others."""
+    indexed = classes.select("node", "group", F.explode("digests").alias("digest"))
+    least = F.min("node").over(Window.partitionBy("group", "digest"))
     edges = indexed.select(F.col("node").alias("b"), least.alias("a")).where("a <> b")
     return connected_components(edges)
 
 
+def _thinned(docs: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
+    """``candidates`` whose large groups are parted by further orders of the universe."""
+    before = None
+    for order in range(1, MORE_ORDERS + 1):
+        totals = candidates.groupBy("root").agg(F.sum("n_shingles").alias("total")).where(F.col("total") > BLOCK_SHINGLES)
+        now = totals.agg(F.sum("total")).first()[0]
+        if not now or before and now > 0.9 * before:
+            break
+        before, crowds = now, broadcast_if_bounded(totals.select("root"))
+        crowded = candidates.join(crowds, "root", "left_semi")
+        inside = crowded.select("node", F.col("root").alias("group"))
+        texts = docs.join(broadcast_if_bounded(inside), quoted("doc_id") == F.col("node"), "left_semi")
+        indexed = _profiles(texts, words, percent, True, order).select(F.col("doc_id").alias("node"), "digests")
+        parted = _candidates(indexed.join(broadcast_if_bounded(inside), "node")).join(crowded.select("node", "n_shingles"), "node")
+        alone = candidates.join(crowds, "root", "left_anti")
+        candidates = materialise(alone.unionByName(parted), "candidates")
+    return candidates
+
+
 def _verified(docs: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
     """Exact links ``a, b`` that connect all linked candidates.
 
@@ -260,8 +286,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     firsts = _profiles(docs, words, percent, indexed=True).where(linkable).select("doc_id", "set_digest", "digests").join(
         broadcast_if_bounded(classes.where("copies > 1").select("set_digest", "node")), "set_digest", "left"
     ).where("node is null or node = doc_id").select(F.col("doc_id").alias("node"), "digests")
-    candidates = _candidates(firsts).join(classes.select("node", "n_shingles"), "node")
-    candidates = materialise(candidates, "candidates")
+    candidates = _candidates(firsts.withColumn("group", F.lit(0))).join(classes.select("node", "n_shingles"), "node")
+    candidates = _thinned(docs, materialise(candidates, "candidates"), words, percent)
     member = known.select("doc_id", "set_digest").join(
         broadcast_if_bounded(classes.where("copies > 1").select("set_digest", "node")), "set_digest"
     )

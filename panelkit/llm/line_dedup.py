@@ -8,7 +8,8 @@ that holds it. The other lines stay, joined by newlines.
 Two Bloom filters, of keys seen once and seen twice, are built from every
 document first. Only lines that the second filter suspects leave their machine:
 their 128-bit digests are counted exactly. A false suspicion costs a few bytes of
-shuffle and never changes the result, and neither does a full filter.
+shuffle and never changes the result, and neither does a full filter. Texts are not shuffled
+while the repeated keys are few enough to go to every task.
 
 Null and empty texts are one empty line; a null text stays null. Repeated rows are
 documents of their own; if they share the largest ``doc_id``, all of them keep the
@@ -27,12 +28,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.common import bind, materialise, others, quoted
-from panelkit.session import ship_package
+from panelkit.session import bounded, ship_package
 
 MIN_CHARS = 40
 MIN_DOCS = 5
 SEGMENTS = 16
 PROBES = 3
+# Up to so many repeated keys go to every task, and texts stay where they are.
+SHARED_KEYS = 250_000
 
 
 def line_keys(text: bytes | None, min_chars: int) -> dict[bytes, list[int]]:
@@ -119,6 +122,26 @@ def _row_hash():
     return F.xxhash64(quoted("doc_id"), quoted("text"))
 
 
+def _places_here(docs: DataFrame, repeated: DataFrame, min_chars: int) -> DataFrame:
+    """``docs`` with the numbers of the lines to drop as ``_places``, found where the texts are."""
+    keepers = docs.sparkSession.sparkContext.broadcast({bytes(r["key"]): r["keeper"] for r in repeated.collect()})
+
+    def places(frames: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        known = keepers.value
+        for ids, texts in frames:
+            found = []
+            for doc, text in zip(ids, texts):
+                drop = []
+                for key, numbers in line_keys(text, min_chars).items():
+                    digest = blake2b(key, digest_size=16).digest()
+                    if digest in known and known[digest] != doc:
+                        drop += numbers
+                found.append(drop or None)
+            yield pd.Series(found, dtype=object)
+
+    return docs.withColumn("_places", F.pandas_udf(places, "array<int>")(_id(docs), quoted("text").cast("binary")))
+
+
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS, filter_bits: int = 1 << 26) -> DataFrame:
     """``docs`` with repeated lines dropped from ``text``, and the columns ``n_lines``
     (before) and ``n_dropped``.
@@ -131,14 +154,18 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
     found = materialise(_repeats(docs, min_chars, filter_bits), "repeated-lines")
     number = F.col("id").cast(docs.schema["doc_id"].dataType)
     counted = found.groupBy("key").agg(F.count("*").alias("docs"), F.max(number).cast("string").alias("keeper"))
-    dropped = (
-        found.join(counted.where(F.col("docs") >= min_docs), "key")
-        .where(~F.col("id").eqNullSafe(F.col("keeper")))
-        .groupBy(F.col("id").alias("_id"), F.col("row_hash").alias("_row_hash"))
-        .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("_places"))
-    )
-    dropped = materialise(dropped, "dropped-lines")
-    joined = docs.join(dropped, _id(docs).eqNullSafe(F.col("_id")) & (_row_hash() == F.col("_row_hash")), "left")
+    repeated = materialise(counted.where(F.col("docs") >= min_docs), "repeated-keys")
+    if bounded(repeated, SHARED_KEYS):
+        joined = _places_here(docs, repeated, min_chars)
+    else:
+        dropped = (
+            found.join(repeated, "key")
+            .where(~F.col("id").eqNullSafe(F.col("keeper")))
+            .groupBy(F.col("id").alias("_id"), F.col("row_hash").alias("_row_hash"))
+            .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("_places"))
+        )
+        dropped = materialise(dropped, "dropped-lines")
+        joined = docs.join(dropped, _id(docs).eqNullSafe(F.col("_id")) & (_row_hash() == F.col("_row_hash")), "left")
 
     text = quoted("text")
     lines = F.split(F.coalesce(text, F.lit("")), "\n")

@@ -48,7 +48,8 @@ def test_quality_counts(docs):
         assert len(words) >= 20 or not row.kept
 
 
-def test_repeated_lines(docs):
+@pytest.mark.parametrize("shared_keys", [0, 100])
+def test_repeated_lines(docs, monkeypatch, shared_keys):
     holders = defaultdict(set)
     key = lambda line: lowered(line).strip(" \t\n\x0b\x0c\r")
     for i, text in enumerate(TEXTS):
@@ -57,6 +58,7 @@ def test_repeated_lines(docs):
                 holders[key(line)].add(i)
     keeper = {k: max(v) for k, v in holders.items() if len(v) >= 5}
     assert keeper
+    monkeypatch.setattr(line_dedup, "SHARED_KEYS", shared_keys)
     for row in line_dedup.drop_repeated_lines(docs, filter_bits=1 << 16).collect():
         lines = (TEXTS[row.doc_id] or "").split("\n")
         kept = [line for line in lines if keeper.get(key(line), row.doc_id) == row.doc_id]
@@ -93,6 +95,23 @@ def test_large_groups_are_parted(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components(texts, 3, 90)
 
 
+def test_chance_groups_are_parted(spark, monkeypatch):
+    """Made-up texts that share some of many phrases, and one pair of near copies."""
+    rng = np.random.default_rng(1)
+    phrases = [" ".join(f"p{i}w{j}" for j in range(8)) for i in range(60)]
+    texts = [" ".join([*(f"d{i}w{j}" for j in range(60)), *(phrases[p] for p in rng.choice(60, 3, replace=False))]) for i in range(150)]
+    texts.append(texts[7] + " end")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 300)
+    verified, sizes = jaccard_join._verified, []
+    monkeypatch.setattr(jaccard_join, "_verified", lambda d, c, *a: sizes.append(max(r["count"] for r in c.groupBy("root").count().collect())) or verified(d, c, *a))
+    for orders in (0, 6):
+        monkeypatch.setattr(jaccard_join, "MORE_ORDERS", orders)
+        found = jaccard_join.jaccard_components(docs, 5, 80).collect()
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components(texts, 5, 80)
+    assert 2 <= sizes[1] < sizes[0] / 2
+
+
 def test_near_copies_leave_one(docs):
     again = docs.union(docs.where("doc_id in (5, 8)"))
     kept = sorted(r.doc_id for r in jaccard_join.drop_near_copies(again).select("doc_id").collect())
