@@ -98,8 +98,8 @@ def test_large_groups_are_parted(spark, monkeypatch):
 def test_chance_groups_are_parted(spark, monkeypatch):
     """Made-up texts that share some of many phrases, and one pair of near copies."""
     rng = np.random.default_rng(1)
-    phrases = [" ".join(f"p{i}w{j}" for j in range(8)) for i in range(60)]
-    texts = [" ".join([*(f"d{i}w{j}" for j in range(60)), *(phrases[p] for p in rng.choice(60, 3, replace=False))]) for i in range(150)]
+    phrases = [" ".join(f"p{i}w{j}" for j in range(8)) for i in range(30)]
+    texts = [" ".join([*(f"d{i}w{j}" for j in range(60)), *(phrases[p] for p in rng.choice(30, 4, replace=False))]) for i in range(300)]
     texts.append(texts[7] + " end")
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 300)
@@ -109,7 +109,7 @@ def test_chance_groups_are_parted(spark, monkeypatch):
         monkeypatch.setattr(jaccard_join, "MORE_ORDERS", orders)
         found = jaccard_join.jaccard_components(docs, 5, 80).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components(texts, 5, 80)
-    assert 2 <= sizes[1] < sizes[0] / 2
+    assert sizes[0] > 100 > 10 > sizes[1]
 
 
 def test_near_copies_leave_one(docs):
