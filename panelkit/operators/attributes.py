@@ -21,9 +21,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from panelkit.functions.keys import attribute_column_name, is_header_row, split_keys
-from panelkit.session import broadcast_if_bounded
+from panelkit.session import broadcast_if_bounded, cut_lineage
 
 SINGLE_SELECT = "Single Select"
 MULTI_SELECT = "Multi Select"
@@ -262,6 +263,15 @@ def attribute_long_counts(records: DataFrame, taxonomy: DataFrame) -> DataFrame:
     )
 
 
+def constant(value: list, kind: str) -> Column:
+    """A list as one constant of the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def record_lines(records: DataFrame) -> DataFrame:
     """Distinct non-header lines with their copy count.
 
@@ -336,8 +346,8 @@ def answer_index(taxonomy: DataFrame) -> AnswerIndex:
         entry = table[r["bucket"]].setdefault(key, {"columns": [], "attribute": attribute.get(single.get(key))})
         entry["columns"].append(number[r["attribute_column"]])
     multi = frozenset(number[r["attribute_column"]] for r in rows if r["attribute_type"] == MULTI_SELECT)
-    constant = F.from_json(F.lit(json.dumps(table)), "array<map<string,struct<columns:array<int>,attribute:int>>>")
-    return AnswerIndex(columns, multi, attributes, constant, buckets)
+    entries = constant(table, "array<map<string,struct<columns:array<int>,attribute:int>>>")
+    return AnswerIndex(columns, multi, attributes, entries, buckets)
 
 
 def parse_answers(records: DataFrame, index: AnswerIndex) -> DataFrame:
@@ -398,7 +408,7 @@ def single_select_wide(parsed: DataFrame, index: AnswerIndex, attributes: list[i
     """The wide single-select table of :func:`parse_answers`: record columns plus one string per attribute."""
     base = [c for c in parsed.columns if c not in ("ATTRIBUTES", "hits", "answers")]
     names = dedupe_column_names([index.attributes[i] for i in attributes], base)
-    return parsed.select(*[F.col(f"`{c}`") for c in base], *[F.try_element_at("answers", F.lit(i)).alias(n) for i, n in zip(attributes, names)])
+    return parsed.selectExpr(*map(_quoted, base), *[f"try_element_at(answers, {i}) AS {_quoted(n)}" for i, n in zip(attributes, names)])
 
 
 def counts_per_id(parsed: DataFrame) -> DataFrame:
@@ -412,23 +422,47 @@ def counts_per_id(parsed: DataFrame) -> DataFrame:
     return counted.groupBy("ID").agg(F.array_sort(F.collect_list(F.struct("idx", "n"))).alias("counts"))
 
 
+def delivery_changes(records: DataFrame, index: AnswerIndex, pair: tuple[int, int] | None = None) -> DataFrame:
+    """Per delivery, ID and column, how the count differs from that of the delivery before.
+
+    Deliveries follow each other by their latest ``received_at``, then by id; ``pair`` names an
+    earlier and a later one to compare instead. Every count enters twice, as the new one of its own delivery and
+    as the old one of the next, so one aggregation compares all deliveries.
+    """
+    if pair:
+        follows = records.sparkSession.createDataFrame([pair], "previous_delivery_id bigint, delivery_id bigint")
+    else:
+        # One row per delivery: few enough to be put in order in one task.
+        latest = records.groupBy("delivery_id").agg(F.max("received_at").alias("latest"))
+        before = F.lag("delivery_id").over(Window.orderBy("latest", "delivery_id"))
+        follows = latest.select(before.alias("previous_delivery_id"), "delivery_id").where("previous_delivery_id is not null")
+    follows = cut_lineage(follows)
+    hits = parse_answers(records, index).where(F.col("ID").isNotNull()).select("delivery_id", "ID", F.explode("hits").alias("idx"))
+    counts = hits.groupBy("delivery_id", "ID", "idx").agg(F.count(F.lit(1)).alias("n"))
+    roles = follows.select(F.col("delivery_id").alias("of"), F.lit(1).alias("new"), "*").union(
+        follows.select(F.col("previous_delivery_id").alias("of"), F.lit(0).alias("new"), "*")
+    ).groupBy("of").agg(F.collect_list(F.struct("new", "delivery_id", "previous_delivery_id")).alias("roles"))
+    signed = counts.join(broadcast_if_bounded(roles), F.col("delivery_id") == F.col("of")).select("ID", "idx", "n", F.inline("roles"))
+    key = ["delivery_id", "previous_delivery_id", "ID", "idx"]
+    both = signed.groupBy(*key).agg(F.sum(F.col("n") * (1 - F.col("new"))).alias("old_count"), F.sum(F.col("n") * F.col("new")).alias("new_count"))
+    names = constant(index.columns, "array<string>")
+    return both.where("old_count <> new_count").select(
+        "delivery_id", "previous_delivery_id", "ID", F.element_at(names, F.col("idx") + 1).alias("column_name"),
+        "old_count", "new_count", (F.col("new_count") - F.col("old_count")).alias("change"),
+    )
+
+
 def count_wide(counts: DataFrame, index: AnswerIndex, columns: list[int], binary: bool = False) -> DataFrame:
     """A wide count table of :func:`counts_per_id`: ID plus one bigint column for each of ``columns``."""
     names = dedupe_column_names([index.columns[i] for i in columns], ["ID"])
     place = {c: i for i, c in enumerate(columns)}
-    places = F.array(*[F.lit(place.get(i, -1)) for i in range(len(index.columns))]).cast("array<int>")
+    places = constant([place.get(i, -1) for i in range(len(index.columns))], "array<int>")
     own = F.transform("counts", lambda e: F.struct(F.element_at(places, e["idx"] + 1).alias("idx"), (F.least(e["n"], F.lit(1)) if binary else e["n"]).cast("bigint").alias("n")))
     dense = counts.select("ID", F.filter(own, lambda e: e["idx"] >= 0).alias("own")).select("ID", dense_from_sparse("own", len(columns)).alias("cells"))
-    return dense.select("ID", *[F.col("cells")[i].alias(n) for i, n in enumerate(names)])
+    return dense.selectExpr("ID", *[f"cells[{i}] AS {_quoted(n)}" for i, n in enumerate(names)])
 
 
 def align_columns(wide: DataFrame, columns: list[str]) -> DataFrame:
     """Project to ID and ``columns``; missing columns and null cells become 0."""
-    present = {c.lower(): c for c in wide.columns}
-    cells = []
-    for c in columns:
-        if c.lower() in present:
-            cells.append(F.coalesce(F.col(f"`{present[c.lower()]}`"), F.lit(0)).cast("bigint").alias(c))
-        else:
-            cells.append(F.lit(0).cast("bigint").alias(c))
-    return wide.select("ID", *cells)
+    present = {c.lower(): _quoted(c) for c in wide.columns}
+    return wide.selectExpr("ID", *[f"CAST(coalesce({present.get(c.lower(), 0)}, 0) AS bigint) AS {_quoted(c)}" for c in columns])

@@ -198,6 +198,23 @@ def attribute_long_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.attribute_long_counts(records, taxonomy)
 
 
+ATTRIBUTE_TABLE_CHANGES_SQL = f"""WITH {RECORD_CTES}, {TAXONOMY_CTES},
+pair AS (SELECT delivery_id, lag(delivery_id) OVER (ORDER BY m, delivery_id) AS prev
+         FROM (SELECT delivery_id, max(received_at) AS m FROM answer_records GROUP BY delivery_id)),
+cnt AS (SELECT delivery_id AS d, ID, attribute_column AS c, count(*) AS n FROM hit WHERE ID IS NOT NULL GROUP BY ALL),
+both_ AS (SELECT delivery_id, prev, ID, c, 0 AS o, n FROM pair JOIN cnt ON d = delivery_id WHERE prev IS NOT NULL
+          UNION ALL SELECT delivery_id, prev, ID, c, n, 0 FROM pair JOIN cnt ON d = prev)
+SELECT delivery_id, prev AS previous_delivery_id, ID, c AS column_name, CAST(sum(o) AS BIGINT) AS old_count,
+       CAST(sum(n) AS BIGINT) AS new_count, CAST(sum(n) - sum(o) AS BIGINT) AS change
+FROM both_ GROUP BY delivery_id, prev, ID, c HAVING sum(n) <> sum(o)"""
+
+
+def attribute_table_changes(spark: SparkSession, data_dir: str, pair: tuple[int, int] | None = None) -> DataFrame:
+    """What a delivery changes against the one before it, to review it before it is published."""
+    records, taxonomy = _inputs(spark, data_dir)
+    return A.delivery_changes(records, A.answer_index(taxonomy), pair)
+
+
 # ---------------------------------------------------------------- the whole ETL
 
 BUILD_ATTRIBUTE_TABLES_SQL = f"""WITH {RECORD_CTES}, {TAXONOMY_CTES},
@@ -237,7 +254,7 @@ def build_tables(records: DataFrame, taxonomy: DataFrame, out_dir: str, binary:
     multi = [name for i, name in zip(columns, written.columns[1:]) if i in index.multi_select]
     sinks.write_parquet(A.align_columns(written, multi), f"{out_dir}/multi_select")
 
-    is_multi = F.array(*[F.lit(i) for i in sorted(index.multi_select)]).cast("array<int>")
+    is_multi = A.constant(sorted(index.multi_select), "array<int>")
     of_multi = F.filter("counts", lambda e: F.array_contains(is_multi, e["idx"]))
     filled = {
         "single_select": parsed.agg(F.sum(F.size("answers"))),

@@ -11,7 +11,7 @@ import tempfile
 
 import duckdb
 
-TABLES = ["answer_records", "answer_taxonomy", "append_lines", "task_labels", "rid_vectors"]
+TABLES = ["answer_records", "answer_taxonomy", "append_lines", "task_labels", "rid_vectors", "respondent_rids"]
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

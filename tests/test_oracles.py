@@ -9,7 +9,7 @@ import os
 import pytest
 
 from oracle import assert_same_rows
-from panelkit.plans import answer_reports, answer_tables, classifiers, current_state, model_inputs, streams
+from panelkit.plans import answer_reports, answer_tables, classifiers, current_state, linked_answers, model_inputs, streams
 
 JOBS = [
     (answer_tables, "split_answer_keys"),
@@ -27,6 +27,7 @@ JOBS = [
     (answer_tables, "multi_select_flags"),
     (answer_tables, "attribute_long_counts"),
     (answer_tables, "build_attribute_tables"),
+    (answer_tables, "attribute_table_changes"),
     (answer_reports, "dedupe_append_records"),
     (answer_reports, "delivery_quality_report"),
     (answer_reports, "validate_append_records"),
@@ -68,6 +69,7 @@ JOBS = [
     (streams, "stream_upsert_latest_record"),
     (streams, "stream_vector_upsert"),
     (classifiers, "knn_predict"),
+    (linked_answers, "impute_survey_answers"),
     (classifiers, "knn_loo_accuracy_by_k"),
 ]
 
