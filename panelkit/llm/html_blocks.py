@@ -12,8 +12,9 @@ BLOCK_TAGS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol optgroup option p pre search section select summary "
     "table tbody td tfoot th thead tr ul".split()
 )
-# Tags whose content is no text of the page.
-SKIPPED_TAGS = frozenset("head iframe math noscript object script style svg template textarea title".split())
+# Tags whose content is no text of the page; that of the raw ones holds no tags and ends with the page if nothing else ends it.
+SKIPPED_TAGS = frozenset("head iframe noscript script style svg template textarea title".split())
+RAW_TAGS = frozenset("iframe script style textarea title".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # What a tag closes if it is still open.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr"), "option": ("option",)}
@@ -66,7 +67,7 @@ def leaf_blocks(html: str) -> list[Block]:
             if not end and not rest.endswith("/"):
                 # A head may lack its end, so the body ends it too.
                 stop = re.compile(r"</head\s*>|(?=<body\b)" if name == "head" else rf"</{name}\b[^>]*>", re.I).search(html, at)
-                at = stop.end() if stop else len(html)
+                at = stop.end() if stop else len(html) if name in RAW_TAGS else at
         elif name == "br":
             parts.append("\n")
         elif name == "a":

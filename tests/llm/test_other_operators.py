@@ -81,3 +81,13 @@ def test_page_text_on_unseen_pages(spark):
     assert found[-1] == found[-2] == ""
     assert sum(found[i] == text for i, (_, text) in enumerate(pages)) >= 80
     assert html_text.extract_text(table.where(F.lit(False))).count() == 0
+
+
+def test_formulas_count_and_open_drawings_end():
+    """Text inside formulas is text; a drawing that is never closed does not swallow the page."""
+    from panelkit.llm.html_blocks import leaf_blocks
+
+    texts = lambda html: [b.text for b in leaf_blocks(html)]
+    assert texts("<p>so <math><mi>x</mi><mo>+</mo><mi>y</mi></math> it is</p>") == ["so x+y it is"]
+    assert texts("<p>a</p><svg><path d='M0'><p>b</p>") == ["a", "b"]
+    assert texts("<p>a</p><svg><text>drawn</text></svg><p>b</p><script>if (a < b) <p>c</p>") == ["a", "b"]
