@@ -53,8 +53,10 @@ def _brute(train, queries, k, p):
     return out
 
 
+@pytest.mark.parametrize("shared", [0, 1 << 20])
 @pytest.mark.parametrize("p", [1, 2])
-def test_exact_neighbours_equal_brute_force(spark, p):
+def test_exact_neighbours_equal_brute_force(spark, monkeypatch, p, shared):
+    monkeypatch.setattr(N, "SHARED_BYTES", shared)
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(4, 6)) * 5
     pts = [centres[i % 4] + rng.normal(size=6) for i in range(300)]
@@ -73,7 +75,8 @@ def test_exact_neighbours_equal_brute_force(spark, p):
         assert np.allclose([d for d, _, _ in mine], [d for d, _, _ in rows])
 
 
-def test_approximate_neighbours_agree_with_exact(spark, sf0001):
+def test_approximate_neighbours_agree_with_exact(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(N, "SHARED_BYTES", 0)
     exact = {r["rid"]: r for r in classifiers.knn_predict(spark, sf0001).collect()}
     approx = {r["rid"]: r for r in classifiers.approx_knn_predict(spark, sf0001).collect()}
     assert exact.keys() == approx.keys()
