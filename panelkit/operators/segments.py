@@ -59,13 +59,23 @@ def _pass(points: DataFrame, prev: np.ndarray, cur: np.ndarray) -> tuple[np.ndar
             counts += np.bincount(seg, minlength=k)
         yield pd.DataFrame({"segment": np.arange(k), "n": counts, "s": list(sums), "bad": [bad] + [0] * (k - 1)})
 
-    parts = points.mapInPandas(run, "segment long, n long, s array<double>, bad long").collect()
+    # Coordinates are added up per segment on the executors; k rows come back.
+    parts = points.mapInPandas(run, "segment long, n long, s array<double>, bad long").repartition("segment")
+
+    def add(batches):
+        found: dict[int, list] = {}
+        for pdf in batches:
+            for segment, n, s, bad in pdf.itertuples(index=False):
+                total = found.setdefault(segment, [0, np.zeros(width), 0])
+                found[segment] = [total[0] + n, total[1] + s, total[2] + bad]
+        yield pd.DataFrame([(s, *t) for s, t in found.items()], columns=["segment", "n", "s", "bad"])
+
     sums = np.zeros((k, width))
     counts = np.zeros(k, dtype=np.int64)
     bad = 0
-    for r in parts:
-        sums[r["segment"]] += np.asarray(r["s"])
-        counts[r["segment"]] += r["n"]
+    for r in parts.mapInPandas(add, parts.schema).collect():
+        sums[r["segment"]] = r["s"]
+        counts[r["segment"]] = r["n"]
         bad += r["bad"]
     means = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], 0.0)
     return means, counts, bad
@@ -84,8 +94,11 @@ def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
     return points.mapInPandas(run, "rid bigint, segment int")
 
 
-def segment_vectors(vectors: DataFrame, k: int = 10, seed: int = 42, max_passes: int = 200) -> DataFrame:
-    """``(rid, segment)`` for every vector, ``segment`` in 0..k-1, none empty."""
+def segment_vectors(vectors: DataFrame, k: int = 10, seed: int = 42) -> DataFrame:
+    """``(rid, segment)`` for every vector, ``segment`` in 0..k-1, none empty.
+
+    Passes go on until no vector has a nearer centre; each lowers the summed distance.
+    """
     points = cut_lineage(vectors.select("rid", as_doubles("bottleneck").alias("x")))
     n = points.count()
     if n < k:
@@ -96,7 +109,7 @@ def segment_vectors(vectors: DataFrame, k: int = 10, seed: int = 42, max_passes:
         extra = points.orderBy("rid").limit(k - prev.shape[0]).collect()
         prev = np.vstack([prev, np.asarray([r["x"] for r in extra])])
     cur, counts, _ = _pass(points, prev, prev)
-    for _ in range(max_passes):
+    while True:
         complete = bool((counts > 0).all())
         if not complete:
             # Reseed empty segments with the points of the highest rids, then iterate on.
@@ -107,4 +120,3 @@ def segment_vectors(vectors: DataFrame, k: int = 10, seed: int = 42, max_passes:
         if bad == 0 and complete:
             return _assign(points, prev)
         prev, cur, counts = cur, nxt, nxt_counts
-    raise RuntimeError("segments did not reach a fixed point")

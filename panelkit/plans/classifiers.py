@@ -48,15 +48,17 @@ def model_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("x", as_doubles("bottleneck")).drop("bottleneck")
 
 
-_LABEL_LAYOUTS: dict[tuple[int, str], str] = {}
+_LABEL_LAYOUTS: dict[tuple, str] = {}
 
 
 def task_partitioned_labels(spark: SparkSession, data_dir: str) -> str:
-    """The label matrix laid out as ``evkey2=<task>`` folders (once per session and folder)."""
-    key = (id(spark.sparkContext), data_dir)
+    """The label matrix laid out as ``evkey2=<task>`` folders, once per application and content."""
+    labels = read_label_matrix(spark, data_dir)
+    content = labels.agg(F.count("*"), F.sum(F.xxhash64("rid", "evkey", "label").cast("decimal(38,0)"))).first()
+    key = (spark.sparkContext.applicationId, data_dir, *content)
     if key not in _LABEL_LAYOUTS:
         root = scratch_path(spark, "label_matrix")
-        L.partition_label_matrix(read_label_matrix(spark, data_dir), root)
+        L.partition_label_matrix(labels, root)
         _LABEL_LAYOUTS[key] = root
     return _LABEL_LAYOUTS[key]
 
