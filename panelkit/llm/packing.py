@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.common import Remembered, materialise, others, quoted, runs
-from panelkit.session import ship_package
+from panelkit.session import broadcast_if_bounded, ship_package
 
 CAPACITY = 4096
 SHARD_PIECES = 100_000
@@ -134,10 +134,11 @@ def pack_with_ids(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int
     """The rows of ``tokenize`` with ``sequence_id`` and ``offset``: a sequence is the ``ids``
     of its rows, by ``offset``.
 
-    Texts are tokenised once; rows without ids are packed, and the ids joined to them.
+    Texts are tokenised once and rows are packed without ids. The places then come to the ids, which
+    stay where they are unless there are too many places to send to every task.
     """
     # The key is stored with the ids, as a second run of a task could number rows anew.
     pieces = materialise(pieces.withColumn("_row", F.monotonically_increasing_id()), "tokens")
     slim = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("_crc32"), "_row")
-    placed = pack(slim, capacity, shard_pieces, row_key="_row").select("_row", *PLACEMENT)
-    return pieces.join(placed, "_row").drop("_row")
+    placed = materialise(pack(slim, capacity, shard_pieces, row_key="_row").select("_row", *PLACEMENT), "places")
+    return pieces.join(broadcast_if_bounded(placed), "_row").drop("_row")

@@ -216,3 +216,25 @@ def test_kept_text_digest(spark, sf0001):
     rows = jobs.drop_repeated_lines(spark, sf0001).where("n_dropped = 0").limit(20).collect()
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").where(F.col("doc_id").isin([r.doc_id for r in rows])).collect()}
     assert rows and all(r.kept_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest() for r in rows)
+
+
+def test_the_whole_pipeline(spark, tmp_path):
+    """Made-up documents: good ones, one of them with a near copy, a line that many share, and junk."""
+    line = f"{LINE} that everyone repeats"
+    words = ("the of and to in is that it was for on are as with they at be this from have or by not but what some we can out other were all there when up "
+             "use your how said an each which she do their time if will way about many then them write would like so these her long make thing see him two has look").split()
+    rng = np.random.default_rng(5)
+    prose = [". ".join(" ".join(rng.choice(words, 12)).capitalize() for _ in range(30)) + "." for _ in range(8)]
+    texts = [f"{p}\n{line}" for p in prose] + [f"{prose[0]} End.\n{line}", "too short", "", None]
+    rows = [(i, t, "en", "s", len(t or ""), "x") for i, t in enumerate(texts)]
+    folder = tmp_path / "documents.parquet"
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, kept string").write.parquet(str(folder))
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    # Of the first text and its near copy the first stays; the shared line stays in the last document that had it.
+    assert sorted({r.doc_id for r in found}) == list(range(8))
+    assert {len(r.ids) // 4 == r.length for r in found} == {True}
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(jobs.word_tokenizer())
+    for r in found:
+        assert plain.encode(prose[r.doc_id], add_special_tokens=False).ids == np.frombuffer(r.ids, "<u4").tolist()[:-1]
