@@ -26,7 +26,7 @@ from panelkit.operators.metrics import FAMILIES, best_classifier
 from panelkit.operators.segments import segment_vectors
 from panelkit.operators.splits import split_train_val_test
 from panelkit.plans.model_inputs import DEFAULT_TASK_SQL, JOINED_SQL, LATEST_VECTOR_PER_RID_SQL, joined_rows
-from panelkit.session import cut_lineage, path_exists, scratch_path
+from panelkit.session import path_exists, scratch_path
 from panelkit.sources import sinks
 from panelkit.sources.tables import largest_task, read_label_matrix, read_rid_vectors, read_task_labels
 
