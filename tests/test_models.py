@@ -314,6 +314,25 @@ def test_tune_and_report_laws(spark, sf0001):
     assert report[("macro avg", "precision")] == pytest.approx(np.mean([report[(c, "precision")] for c in classes]))
 
 
+def test_comparison_reports_every_family_and_resumes(spark, sf0001, scratch, monkeypatch):
+    train, test = classifiers.train_test(spark, sf0001)
+    report, models = T.compare_classifiers(train, test, scratch, trials=2)
+    assert set(models) == set(T.FAMILIES)
+    rows = {(r["classifier"], r["scope"], r["metric"]): r["value"] for r in report.collect()}
+    labels = [r["label"] for r in test.select("label").collect()]
+    for family in T.FAMILIES:
+        assert all(rows.get((family, str(c), "support"), 0) == labels.count(c) for c in (0, 1))
+        assert all(v is None or 0 <= v <= 1 for (f, _, m), v in rows.items() if f == family and m != "support")
+    aucs = [rows[f, "overall", "auc_roc"] for f in T.FAMILIES]
+    [best] = spark.read.option("header", "true").csv(f"{scratch}/best").collect()
+    assert best["classifier"] == T.FAMILIES[aucs.index(max(aucs))]
+
+    # A second run finds every report and fits nothing.
+    monkeypatch.setattr(T, "tune_classifier", None)
+    again, none = T.compare_classifiers(train, test, scratch, trials=2)
+    assert not none and {(r["classifier"], r["scope"], r["metric"]): r["value"] for r in again.collect()} == rows
+
+
 @pytest.mark.parametrize("job,floor", [("fit_random_forest", 0.65), ("fit_gradient_boosting", 0.7), ("fit_regularized_boosting", 0.7)])
 def test_single_fits_beat_the_auc_floor_on_the_default_task(spark, sf001, job, floor):
     from panelkit.operators.metrics import roc_auc
