@@ -11,7 +11,6 @@ def plan_text(df) -> str:
 
 ETL_JOBS = [
     answer_tables.multi_select_table,
-    answer_tables.single_select_table,
     answer_tables.attribute_long_counts,
     answer_reports.value_reach,
     answer_reports.delivery_quality_report,
@@ -26,6 +25,12 @@ def test_etl_runs_without_python_and_broadcasts_the_taxonomy(spark, sf0001, job)
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
 
 
+def test_single_select_answers_are_found_inside_the_row(spark, sf0001):
+    text = plan_text(answer_tables.single_select_table(spark, sf0001))
+    assert "EvalPython" not in text and "PythonUDF" not in text
+    assert "Exchange" not in text and "Join" not in text
+
+
 def test_scan_prunes_columns_and_pushes_the_header_filter(spark, sf0001):
     text = plan_text(answer_tables.attribute_long_counts(spark, sf0001))
     assert "ReadSchema: struct<ID:string,ATTRIBUTES:string>" in text
