@@ -9,6 +9,7 @@ can reach its k-th best score, so the result is that of a full comparison.
 Candidates and queries travel in blocks. Vectors that are null, empty or hold null or
 non-finite components take no part, nor do rows without id. Shorter vectors count as filled
 up with zeros. Of equal scores the smaller id ranks first. A query meets no row with its own id.
+Of queries that share an id one is answered; candidates that do so each count.
 """
 
 from __future__ import annotations
@@ -81,7 +82,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         named = df.select(quoted("vec_id").cast("long").alias("vec_id"), quoted("vector").cast("array<double>").alias("vector"))
         return named.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & ~bad)
 
-    vectors, queries = materialise(usable(vectors), "vectors"), usable(queries)
+    vectors, queries = materialise(usable(vectors), "vectors"), usable(queries).dropDuplicates(["vec_id"])
     width = max(df.agg(F.max(F.size("vector"))).first()[0] or 0 for df in (vectors, queries))
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE).toPandas()["vector"]
 

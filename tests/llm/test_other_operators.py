@@ -54,11 +54,15 @@ def test_vector_search_equals_full_comparison(spark):
     rows = [(i, draw.integers(-9, 9, 6).astype(float).tolist()) for i in range(400)]
     odd = [(1000, None), (1001, []), (1002, [float("nan")] * 6), (1003, [None] * 6), (None, [1.0] * 6), (1004, [5.0])]
     table = spark.createDataFrame(rows + odd, "vec_id long, vector array<double>")
-    found = vector_search.top_k(table, table.where("vec_id % 20 = 0")).collect()
+    asked = table.where("vec_id % 20 = 0")
+    # A query that is there twice is answered once.
+    found = vector_search.top_k(table, asked.union(asked.where("vec_id < 50"))).collect()
     full = {i: np.pad(v, (0, 6 - len(v))) for i, v in rows + [odd[-1]]}
     for q in range(0, 400, 20):
         want = sorted(((-float(full[q] @ v), i) for i, v in full.items() if i != q))[:5]
         assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] == want
+    assert vector_search.top_k(table, table.where("false")).count() == 0
+    assert vector_search.top_k(table.where("false"), asked).count() == 0
 
 
 def test_sentencepiece_parity():
