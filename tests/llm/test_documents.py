@@ -105,11 +105,25 @@ def test_chance_groups_are_parted(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 300)
     verified, sizes = jaccard_join._verified, []
     monkeypatch.setattr(jaccard_join, "_verified", lambda d, c, *a: sizes.append(max(r["count"] for r in c.groupBy("root").count().collect())) or verified(d, c, *a))
-    for orders in (0, 6):
+    # Without knowing which shingles are common, only further orders part the groups; otherwise none arise.
+    for common_in, orders in ((1_000, 0), (1_000, 6), (3, 0)):
+        monkeypatch.setattr(jaccard_join, "COMMON_IN", common_in)
         monkeypatch.setattr(jaccard_join, "MORE_ORDERS", orders)
         found = jaccard_join.jaccard_components(docs, 5, 80).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components(texts, 5, 80)
-    assert sizes[0] > 100 > 10 > sizes[1]
+    assert sizes[0] > 100 > 10 > max(sizes[1:])
+
+
+def test_linked_sets_share_a_digest_whatever_is_common():
+    rng = np.random.default_rng(3)
+    for size in rng.integers(5, 400, 300):
+        shingles = np.unique(rng.integers(0, 2**64, size, np.uint64))
+        changed = int(len(shingles) * 0.11)  # leaves a similarity just above 80 %
+        other = np.unique(np.concatenate([shingles[changed:], rng.integers(0, 2**64, changed, np.uint64)]))
+        common = np.sort(rng.choice(shingles, len(shingles) // 2, replace=False))
+        for order in (0, 1):
+            own, theirs = (jaccard_join.digests(s, 80, order, common) for s in (shingles, other))
+            assert len(np.intersect1d(own, theirs)) or not changed
 
 
 def test_near_copies_leave_one(docs):
