@@ -75,6 +75,24 @@ def test_exact_neighbours_equal_brute_force(spark, monkeypatch, p, shared):
         assert np.allclose([d for d, _, _ in mine], [d for d, _, _ in rows])
 
 
+def test_training_rows_stream_past_the_queries(spark, monkeypatch):
+    """Queries that skip their own rid; no copy of a query for each region that may hold neighbours."""
+    monkeypatch.setattr(N, "SHARED_BYTES", 0)
+    monkeypatch.setattr(N, "PART_BYTES", 2_000)
+    monkeypatch.setattr(N, "build_index", None)
+    rng = np.random.default_rng(4)
+    big = 2**60  # ids that a double cannot hold
+    points = [(big + i, i % 2, rng.integers(0, 4, 5).astype(float)) for i in range(200)]
+    train = spark.createDataFrame([(r, l, x.tolist()) for r, l, x in points], "t_rid bigint, t_label int, t_x array<double>")
+    queries = spark.createDataFrame([(r, x.tolist(), r if l else None) for r, l, x in points], "q_id bigint, q_x array<double>, q_excl bigint")
+    got = {}
+    for r in N.nearest(train, queries, 6).orderBy("q_id", "rank").collect():
+        got.setdefault(r["q_id"], []).append((r["t_rid"], r["t_label"]))
+    for rid, label, x in points:
+        others = [t for t in points if not label or t[0] != rid]
+        assert got[rid] == [(r, l) for _, r, l in _brute(others, [(rid, x)], 6, 2)[rid]]
+
+
 def test_approximate_neighbours_agree_with_exact(spark, sf0001, monkeypatch):
     monkeypatch.setattr(N, "SHARED_BYTES", 0)
     exact = {r["rid"]: r for r in classifiers.knn_predict(spark, sf0001).collect()}
