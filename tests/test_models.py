@@ -93,6 +93,17 @@ def test_training_rows_stream_past_the_queries(spark, monkeypatch):
         assert got[rid] == [(r, l) for _, r, l in _brute(others, [(rid, x)], 6, 2)[rid]]
 
 
+def test_leave_one_out_streams_large_training_sets(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    rows = [(i % 50, i % 3 % 2, i, rng.normal(size=4).tolist()) for i in range(120)]
+    train = spark.createDataFrame(rows, "rid bigint, label int, computed_at bigint, x array<double>")
+    shared = {r["k"]: r["accuracy"] for r in N.loo_accuracy_by_k(train, 9).collect()}
+    monkeypatch.setattr(N, "SHARED_BYTES", 0)
+    monkeypatch.setattr(N, "build_index", None)
+    streamed = {r["k"]: r["accuracy"] for r in N.loo_accuracy_by_k(train, 9).collect()}
+    assert len(shared) == 9 and streamed == pytest.approx(shared)
+
+
 def test_approximate_neighbours_agree_with_exact(spark, sf0001, monkeypatch):
     monkeypatch.setattr(N, "SHARED_BYTES", 0)
     exact = {r["rid"]: r for r in classifiers.knn_predict(spark, sf0001).collect()}
