@@ -1,10 +1,12 @@
 """Laws of the fitted and approximate jobs: optimality, exactness, bounds, determinism."""
 
 import json
+import pickle
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import duck
 from panelkit.functions.vectors import as_doubles
@@ -243,6 +245,17 @@ def test_trees_are_the_same_when_rows_stay_in_place(spark, small_rows, monkeypat
     assert same.tolist() == shares.tolist() and min(same) > 0.5
 
 
+def test_cross_validation_leaves_trees_in_the_tasks(spark, small_rows, monkeypatch):
+    sent, in_tasks = [], trees.in_tasks
+    monkeypatch.setattr(trees, "in_tasks", lambda *a: sent.append(in_tasks(*a)) or sent[-1])
+    rows = small_rows.withColumn("fold", (F.pmod(F.xxhash64("row_id"), F.lit(2))).cast("int"))
+    trials = [dict(n_estimators=8, max_depth=4)] * 4
+    shares = trees.cross_validate(rows, trials, 2, 42, forest=True)
+    assert len(pickle.dumps(sent)) < 1000
+    _, every = trees.grow(rows, [trees.Candidate(p, held, forest=True) for p in trials for held in (0, 1)])
+    assert shares == every.reshape(-1, 2).mean(axis=1).tolist()
+
+
 def test_trees_grow_deeper_than_thirty_levels():
     """Made-up rows 0, 1, 2, ... of which every split can only take the first."""
     cand = trees.Candidate(dict(max_depth=50), forest=True)
