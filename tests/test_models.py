@@ -256,6 +256,17 @@ def test_cross_validation_leaves_trees_in_the_tasks(spark, small_rows, monkeypat
     assert shares == every.reshape(-1, 2).mean(axis=1).tolist()
 
 
+def test_rows_beyond_the_sample_reach_the_driver_binned(spark, small_rows, monkeypatch):
+    monkeypatch.setattr(trees, "EDGE_SAMPLE", 50)
+    binned, calls = trees._binned, []
+    monkeypatch.setattr(trees, "_binned", lambda *a: calls.append(a) or binned(*a))
+    candidates = [trees.Candidate(dict(n_estimators=3, max_depth=3), **kind) for kind in KINDS.values()]
+    models, _ = trees.grow(small_rows, candidates)
+    assert len(calls) == 1
+    monkeypatch.setattr(trees, "SHARED_BYTES", 0)
+    assert [m.to_json() for m in models] == [m.to_json() for m in trees.grow(small_rows, candidates)[0]]
+
+
 def test_trees_grow_deeper_than_thirty_levels():
     """Made-up rows 0, 1, 2, ... of which every split can only take the first."""
     cand = trees.Candidate(dict(max_depth=50), forest=True)
