@@ -16,6 +16,7 @@ from panelkit.operators import selection as S
 from panelkit.operators import splits as P
 from panelkit.operators.current import RECORD_ORDER, VersionedTable, incremental_attribute_counts, latest_single_select_answers, merge_into_table
 from panelkit.operators.quality import is_late
+from panelkit.plans import streams
 from panelkit.plans.answer_tables import build_tables
 from panelkit.plans.streams import daily_counts_in_receipt_order
 from panelkit.sources.tables import read_records, read_task_labels, read_taxonomy
@@ -323,6 +324,14 @@ def test_daily_counts_keep_answers_on_time_and_drop_late_ones(spark, scratch):
     assert {r["survey_value_key"]: r["occurrences"] for r in counted.collect()} == {"a": 1, "b": 1, "c": 1}
 
 
+def test_every_core_gets_files_of_a_streamed_wave(spark, monkeypatch):
+    landed = []
+    monkeypatch.setattr(streams, "land", lambda df, folder, files: landed.append(files))
+    streams.in_two_waves(spark, spark.range(9), F.col("id"), lambda source, state, batch: landed.append(batch), "ids")
+    files, batch = landed[:2]
+    assert batch >= spark.sparkContext.defaultParallelism and batch < files <= 2 * batch
+
+
 def test_a_backlog_of_deliveries_is_applied_in_few_merges(spark, scratch):
     data = [("u1", "21", n, 2, T0, T0 + dt.timedelta(days=n)) for n in range(8)]
     rows = spark.createDataFrame(data, RECORD_SCHEMA)
