@@ -78,6 +78,38 @@ def test_sentencepiece_parity():
     assert all(same) and codec.decode(ids) == texts
 
 
+def test_whole_texts_are_encoded_in_batches_on_several_threads(spark, monkeypatch):
+    """Every text reaches both libraries whole, null and empty ones too."""
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    texts = ["two words", "", "two words", " a\nb "]
+    seen = []
+
+    class Watched:
+        def __init__(self, inner):
+            self.inner = inner
+
+        def encode_batch_fast(self, batch, **options):
+            seen.append(batch)
+            return self.inner.encode_batch_fast(batch, **options)
+
+    codec = sentencepiece_codec.Codec(model, original=SentencePieceProcessor(model_proto=model))
+    assert isinstance(codec.tokenizer, Tokenizer) and os.environ["TOKENIZERS_PARALLELISM"] == "true"
+    codec.tokenizer = Watched(codec.tokenizer)
+    assert all(codec.encode(texts)[1])
+    assert seen == [[codec.prepare(t) for t in texts]]
+
+    monkeypatch.setattr(sentencepiece_codec, "BATCH_CHARACTERS", 10)
+    assert [texts[part] for part in sentencepiece_codec._batches(texts)] == [texts[:2], texts[2:3], texts[3:]]
+    docs = spark.createDataFrame([*enumerate(texts), (9, None)], "doc_id long, text string")
+    found = sentencepiece_codec.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), verify=True).collect()
+    assert {r.doc_id: r.decoded for r in found} == {**dict(enumerate(texts)), 9: ""}
+    assert all(r.parity for r in found)
+
+
 def test_page_text_on_unseen_pages(spark):
     pages = html_text.labelled_pages(100, seed=1234)
     table = spark.createDataFrame([(h, i) for i, (h, _) in enumerate(pages)] + [(None, -1), ("", -2)], "html string, id int")
