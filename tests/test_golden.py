@@ -324,6 +324,18 @@ def test_daily_counts_keep_answers_on_time_and_drop_late_ones(spark, scratch):
     assert {r["survey_value_key"]: r["occurrences"] for r in counted.collect()} == {"a": 1, "b": 1, "c": 1}
 
 
+def test_one_stream_counts_all_days_of_receipt(spark, monkeypatch):
+    """One start serves all days, and each day is held against what the day before has shown."""
+    starts, count = [], streams.S.windowed_answer_counts
+    monkeypatch.setattr(streams.S, "windowed_answer_counts", lambda *a, **k: starts.append(a) or count(*a, **k))
+    day = lambda n: T0 + dt.timedelta(days=n)
+    rows = [("a", 0, 2), ("b", 18, 20), ("late", 1, 21)]
+    data = [("u1", key, n, 2, day(a), day(r)) for n, (key, a, r) in enumerate(rows)]
+    counted = daily_counts_in_receipt_order(spark, spark.createDataFrame(data, RECORD_SCHEMA))
+    assert {r["survey_value_key"] for r in counted.collect()} == {"a", "b"}
+    assert len(starts) == 1
+
+
 def test_every_core_gets_files_of_a_streamed_wave(spark, monkeypatch):
     landed = []
     monkeypatch.setattr(streams, "land", lambda df, folder, files: landed.append(files))
