@@ -267,6 +267,20 @@ def test_rows_beyond_the_sample_reach_the_driver_binned(spark, small_rows, monke
     assert [m.to_json() for m in models] == [m.to_json() for m in trees.grow(small_rows, candidates)[0]]
 
 
+def test_vectors_reach_the_driver_as_bytes(spark, small_rows, monkeypatch):
+    """Lists of numbers take eight times the room there, and several fits run at once."""
+    frame, schemas = type(small_rows), []
+    fetch = {name: getattr(frame, name) for name in ("collect", "toPandas")}
+    for name, one in fetch.items():
+        monkeypatch.setattr(frame, name, lambda self, one=one: schemas.append(self.schema.simpleString()) or one(self))
+    trees.grow(small_rows, [trees.Candidate(dict(n_estimators=2, max_depth=2))])
+    logistic.fit_all(small_rows, [logistic.Fit()])
+    points = small_rows.select(F.col("rid").alias("t_rid"), F.col("label").alias("t_label"), F.col("x").alias("t_x"))
+    queries = small_rows.select(F.col("row_id").alias("q_id"), F.col("x").alias("q_x"), F.lit(None).cast("long").alias("q_excl"))
+    N.nearest(points, queries.limit(3), 2)
+    assert schemas and not [s for s in schemas if "array<" in s]
+
+
 def test_trees_grow_deeper_than_thirty_levels():
     """Made-up rows 0, 1, 2, ... of which every split can only take the first."""
     cand = trees.Candidate(dict(max_depth=50), forest=True)
