@@ -3,6 +3,9 @@
 import json
 import pickle
 import random
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -16,6 +19,7 @@ from panelkit.operators import neighbors as N
 from panelkit.operators import trees
 from panelkit.operators import tuning as T
 from panelkit.plans import answer_reports, classifiers, model_inputs
+from panelkit.session import ship_package
 
 
 @pytest.fixture(scope="module")
@@ -417,3 +421,16 @@ def test_gradient_boosting_is_deterministic(spark, small_rows):
             .select("row_id", "probability", "prediction").collect() for _ in range(2)]
     assert sorted(map(tuple, runs[0])) == sorted(map(tuple, runs[1]))
     assert all(0 <= r["probability"] <= 1 for r in runs[0])
+
+
+def test_fits_that_start_together_ship_the_package_once():
+    shipped, start = [], threading.Barrier(8)
+    context = SimpleNamespace(applicationId="started-together", addPyFile=shipped.append)
+
+    def fit(_):
+        start.wait()
+        ship_package(SimpleNamespace(sparkContext=context))
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(fit, range(8)))
+    assert len(shipped) == 1
