@@ -35,3 +35,13 @@ def test_scan_prunes_columns_and_pushes_the_header_filter(spark, sf0001):
     text = plan_text(answer_tables.attribute_long_counts(spark, sf0001))
     assert "ReadSchema: struct<ID:string,ATTRIBUTES:string>" in text
     assert "EqualNullSafe(ID,ID)" in text
+
+
+COUNT_TABLES = [
+    answer_tables.all_attributes_table,
+]
+
+
+@pytest.mark.parametrize("job", COUNT_TABLES, ids=[j.__name__ for j in COUNT_TABLES])
+def test_count_cells_need_no_list_per_respondent(spark, sf0001, job):
+    assert "collect_list" not in plan_text(job(spark, sf0001))
