@@ -40,6 +40,7 @@ def test_scan_prunes_columns_and_pushes_the_header_filter(spark, sf0001):
 COUNT_TABLES = [
     answer_tables.all_attributes_table,
     answer_tables.multi_select_table,
+    answer_tables.multi_select_flags,
 ]
 
 
